@@ -122,17 +122,17 @@ def sales_top_products(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
     return top_k(pairs, "net_sales", ["product", "category"], k)
 
 
-def customer_totals(t: Tables, measure: str) -> DataFrame:
-    """Per customer with joined lines: distinct orders, line count and ``measure``.
+def customer_totals(t: Tables, *measures: str) -> DataFrame:
+    """Per customer with joined lines: distinct orders, line count and ``measures``.
 
     Orders are unique after merging, so summing per-order counts gives the
     distinct order count without a distinct aggregate.  The hot customer is
     collapsed by the partial aggregation before the join to customers.
     """
-    per_order = C.orders_with_totals(t, ["customer_id"], measure, line_count=True)
+    per_order = C.orders_with_totals(t, ["customer_id"], *measures, line_count=True)
     per_customer = (per_order.groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
-                         F.sum(measure).alias(measure)))
+                         *[F.sum(m).alias(m) for m in measures]))
     c = t.customers.select("customer_id", "company_name", "country")
     return per_customer.join(c, "customer_id")
 
