@@ -18,7 +18,7 @@ MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans
            "tradewise.plans.customers", "tradewise.plans.notebook",
            "tradewise.plans.cleaning", "tradewise.plans.quality",
            "tradewise.plans.shaping", "tradewise.plans.analytics",
-           "tradewise.sources.dump"]
+           "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs"]
 SKIP = {"CURRENT_STATE_SQL"}
 
 
