@@ -11,7 +11,11 @@ row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import contextlib
+import threading
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions import measures as M
@@ -19,14 +23,54 @@ from tradewise.operators.current import current_lines, current_orders
 from tradewise.sources.tables import Tables
 
 
+# Persisted current state of the feeds under a base folder, while a batch of
+# reports over that folder runs (see shared_feed_state).
+_SHARED: dict[tuple[int, str], dict[str, DataFrame]] = {}
+_SHARED_LOCK = threading.Lock()
+
+
+def _shared(t: Tables, name: str) -> DataFrame | None:
+    with _SHARED_LOCK:
+        return _SHARED.get((id(t.spark), t.base_dir), {}).get(name)
+
+
+@contextlib.contextmanager
+def shared_feed_state(spark: SparkSession, base_dir: str):
+    """Merge the feeds under ``base_dir`` once for every report run inside the block.
+
+    The current lines and orders are persisted (memory, spilling to disk) and
+    keep their order_id partitioning, so each report skips the scan, shuffle
+    and sort of the merge; a lost executor's blocks are recomputed from the
+    lineage.  Both are materialized before the block starts, so concurrent
+    reports do not race to compute them; they are released when it ends.
+    """
+    t = Tables(spark, base_dir)
+    state = {"lines": current_lines(t.order_details).persist(StorageLevel.MEMORY_AND_DISK),
+             "orders": current_orders(t.order_headers).persist(StorageLevel.MEMORY_AND_DISK)}
+    for df in state.values():
+        df.count()
+    key = (id(spark), base_dir)
+    with _SHARED_LOCK:
+        _SHARED[key] = state
+    try:
+        yield
+    finally:
+        with _SHARED_LOCK:
+            _SHARED.pop(key, None)
+        for df in state.values():
+            df.unpersist()
+
+
 def lines(t: Tables) -> DataFrame:
     """Current order lines."""
-    return current_lines(t.order_details)
+    shared = _shared(t, "lines")
+    return shared if shared is not None else current_lines(t.order_details)
 
 
 def orders(t: Tables) -> DataFrame:
     """Current orders."""
-    return current_orders(t.order_headers)
+    shared = _shared(t, "orders")
+    return shared if shared is not None else current_orders(t.order_headers)
 
 
 def line_measures(t: Tables, *names: str) -> DataFrame:

@@ -9,6 +9,7 @@ never over data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from tradewise import schemas
 from tradewise.plans import customers, logistics, notebook, products, sales
+from tradewise.plans.common import shared_feed_state
 from tradewise.plans.cleaning import clean_customers, clean_employees, clean_orders
 from tradewise.plans.quality import split_tagged, tag_lines, tag_orders
 from tradewise.session import work_dir
@@ -33,8 +35,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _run_all(tasks, parallel: int) -> list:
+    """Run independent job-submitting callables from ``parallel`` driver threads.
+
+    Each callable submits its own Spark jobs; running several at once keeps
+    the executors busy while small jobs wait on scheduling and commit.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def load_typed_snapshot(spark: SparkSession, base_dir: str,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Read every table under its declared schema and write it, unchanged, to a snapshot.
 
     A table whose stored columns or types differ from the declaration raises
@@ -42,16 +54,18 @@ def load_typed_snapshot(spark: SparkSession, base_dir: str,
     table with the number of rows in the snapshot.
     """
     out = out_dir or work_dir(spark, "typed_snapshot")
-    for name in schemas.ALL_TABLES:
-        write_table(read_table(spark, base_dir, name), table_path(out, name),
-                    reading_from=table_path(base_dir, name))
+
+    def copy(name):
+        return lambda: write_table(read_table(spark, base_dir, name), table_path(out, name),
+                                   reading_from=table_path(base_dir, name))
+    _run_all([copy(name) for name in schemas.ALL_TABLES], parallel)
     counts = [_count(spark.read.parquet(table_path(out, name)), table_name=name)
               for name in schemas.ALL_TABLES]
     return _union(counts).select("table_name", F.col("n").alias("row_count"))
 
 
 def build_clean_snapshot(spark: SparkSession, base_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Merge the feeds, validate, fill regions and write a cleaned snapshot.
 
     Order lines and orders keep their current, valid rows (orders with their
@@ -62,15 +76,20 @@ def build_clean_snapshot(spark: SparkSession, base_dir: str,
     t = Tables(spark, base_dir)
     out = out_dir or work_dir(spark, "clean_snapshot")
     quarantine = f"{out}/_quarantine"
-    split_tagged(spark, tag_lines(t), f"{quarantine}/order_details",
-                 table_path(out, "order_details"), ["order_id", "product_id"])
-    split_tagged(spark, tag_orders(t), f"{quarantine}/order_headers",
-                 table_path(out, "order_headers"), ["order_id"], transform_valid=clean_orders)
     cleaners = {"customers": clean_customers, "employees": clean_employees}
-    for name in ["products", "customers", "employees", "suppliers", "categories", "shippers"]:
-        df = t.table(name)
-        write_table(cleaners.get(name, lambda x: x)(df), table_path(out, name),
-                    reading_from=table_path(base_dir, name))
+
+    def copy(name):
+        return lambda: write_table(cleaners.get(name, lambda x: x)(t.table(name)),
+                                   table_path(out, name), reading_from=table_path(base_dir, name))
+    tasks = [
+        lambda: split_tagged(spark, tag_lines(t), f"{quarantine}/order_details",
+                             table_path(out, "order_details"), ["order_id", "product_id"]),
+        lambda: split_tagged(spark, tag_orders(t), f"{quarantine}/order_headers",
+                             table_path(out, "order_headers"), ["order_id"],
+                             transform_valid=clean_orders),
+    ] + [copy(name) for name in ["products", "customers", "employees", "suppliers",
+                                  "categories", "shippers"]]
+    _run_all(tasks, parallel)
     rows = []
     for name in schemas.TRADE_TABLES:
         counts = _count(t.table(name), table_name=name).withColumnRenamed("n", "rows_in").join(
@@ -114,26 +133,30 @@ BI_REPORTS = [
 
 
 def export_reports_for_bi(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          reports=None) -> DataFrame:
+                          reports=None, parallel: int = 8) -> DataFrame:
     """Load, clean, run the report set on one snapshot, and export each as CSV.
 
     Steps, in order: a typed snapshot of the input (every report reads this
     one snapshot, so all figures are consistent with each other), the cleaned
     snapshot for downstream use, then one CSV folder with a header per report
     under ``reports/<name>``.  Returns the data rows each folder holds, read
-    back from the CSV files.
+    back from the CSV files.  Up to ``parallel`` reports run at once.
     """
     out = out_dir or work_dir(spark, "bi_export")
     snapshot = f"{out}/snapshot"
-    load_typed_snapshot(spark, base_dir, snapshot)
-    build_clean_snapshot(spark, snapshot, f"{out}/clean")
-    counts = []
-    for report in reports or BI_REPORTS:
-        name = report.__name__
-        df = report(spark, snapshot)
-        path = write_csv_report(df, f"{out}/reports/{name}")
-        as_text = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
-        back = (spark.read.option("header", True).option("multiLine", True)
-                .schema(as_text).csv(path))
-        counts.append(_count(back, report_name=name))
+    load_typed_snapshot(spark, base_dir, snapshot, parallel)
+    build_clean_snapshot(spark, snapshot, f"{out}/clean", parallel)
+
+    def export(report):
+        def run():
+            name = report.__name__
+            df = report(spark, snapshot)
+            path = write_csv_report(df, f"{out}/reports/{name}")
+            as_text = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
+            back = (spark.read.option("header", True).option("multiLine", True)
+                    .schema(as_text).csv(path))
+            return _count(back, report_name=name)
+        return run
+    with shared_feed_state(spark, snapshot):
+        counts = _run_all([export(r) for r in reports or BI_REPORTS], parallel)
     return _union(counts).select("report_name", F.col("n").alias("rows_written"))
