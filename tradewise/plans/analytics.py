@@ -78,7 +78,8 @@ def _score(value: str, qs: str, higher_is_better: bool = True):
     v, q = F.col(value), F.col(qs)
     above = (F.when(v > q[0], 1).otherwise(0) + F.when(v > q[1], 1).otherwise(0)
              + F.when(v > q[2], 1).otherwise(0))
-    return (F.lit(1) + above) if higher_is_better else (F.lit(4) - above)
+    score = (F.lit(1) + above) if higher_is_better else (F.lit(4) - above)
+    return F.when(v.isNotNull(), score)
 
 
 def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,16 +87,19 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Scores 1-4 come from the quartiles of recency (days since the last order,
     measured to the latest order date in the data), order count and net
-    sales among buying customers.  Segments, first match wins: ``prospect``
-    (never ordered), ``champion`` (all scores >= 3), ``at_risk`` (recency <= 2
-    but frequency or spend >= 3), ``lost`` (recency 1), ``new`` (recency 4,
-    one order), ``promising`` (recency >= 3), else ``needs_attention``.
+    sales among buying customers; a null recency has no score.  Segments,
+    first match wins: ``prospect`` (never ordered), ``champion`` (all scores
+    >= 3), ``at_risk`` (recency <= 2 but frequency or spend >= 3), ``lost``
+    (recency 1), ``new`` (recency 4, one order), ``promising`` (recency >= 3),
+    else ``needs_attention``.
     """
     t = Tables(spark, base_dir)
     per_order = C.orders_with_totals(t, ["customer_id", "order_date"], "net")
-    per_customer = per_order.groupBy("customer_id").agg(
+    c = t.customers.select("customer_id", "company_name", "country")
+    per_customer = (per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net_sales"),
         F.max("order_date").alias("last_order_date"))
+        .join(c.select("customer_id"), "customer_id", "left_semi"))
     ref = per_order.agg(F.max("order_date").alias("_ref"))
     buyers = per_customer.crossJoin(F.broadcast(ref)).withColumn(
         "recency_days", F.datediff("_ref", "last_order_date"))
@@ -108,7 +112,6 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
         _score("recency_days", "_qr", higher_is_better=False).alias("r_score"),
         _score("orders", "_qf").alias("f_score"),
         _score("net_sales", "_qm").alias("m_score"))
-    c = t.customers.select("customer_id", "company_name", "country")
     out = c.join(scored, "customer_id", "left")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (F.when(F.col("orders").isNull(), "prospect")
@@ -124,6 +127,18 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
                       "r_score", "f_score", "m_score", segment.alias("segment"))
 
 
+def anomaly_cuts(lines: DataFrame, orders: DataFrame, high_quantile: float) -> DataFrame:
+    """One row: the ``high_quantile`` of order freight and of line quantity.
+
+    ``percentile_approx`` keeps a bounded summary per partition (rank error
+    at most count / 10000), so the cut costs one pass at any scale.
+    """
+    freight = orders.agg(F.percentile_approx(F.col("freight").cast("double"), high_quantile)
+                         .alias("_freight_cut"))
+    qty = lines.agg(F.percentile_approx("quantity", high_quantile).alias("_qty_cut"))
+    return freight.crossJoin(qty)
+
+
 def order_anomaly_flags(spark: SparkSession, base_dir: str, high_quantile: float = 0.99,
                         max_delay_days: int = 30) -> DataFrame:
     """Current orders with at least one anomaly flag, for review.
@@ -145,9 +160,7 @@ def order_anomaly_flags(spark: SparkSession, base_dir: str, high_quantile: float
         F.sum(M.net()).alias("net_sales"))
     o = C.orders(t).select("order_id", "customer_id", "order_date", "required_date",
                            "shipped_date", F.col("freight").cast("double").alias("freight"))
-    cuts = (o.agg(F.percentile_approx("freight", high_quantile).alias("_freight_cut"))
-            .crossJoin(lines.agg(F.percentile_approx("quantity", high_quantile)
-                                 .alias("_qty_cut"))))
+    cuts = anomaly_cuts(lines, o, high_quantile)
     joined = (o.join(per_order, "order_id", "left").crossJoin(F.broadcast(cuts))
               .withColumn("delay_days", M.days_between("shipped_date", "required_date")))
     checks = [

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewise.plans.customers import customer_delivery_extremes_split
-from tradewise.plans.notebook import (GROSS_TOP_CUSTOMER_FAVORITES_SQL, gross_by_employee,
+from tradewise.plans.customers import (CUSTOMER_DELIVERY_EXTREMES_SPLIT_SQL,
+                                       customer_delivery_extremes_split)
+from tradewise.plans.notebook import (GROSS_BY_EMPLOYEE_SQL, GROSS_COUNTRY_SHARE_SQL,
+                                      GROSS_TOP_CUSTOMER_FAVORITES_SQL, gross_by_employee,
                                       gross_country_share, gross_top_customer_favorites)
 from tradewise.sources.dump import INGEST_SQL_DUMP_SQL, parsed_records, territories
 from tradewise.sources.tables import Tables
@@ -52,3 +54,16 @@ FROM p WHERE table_name = 'territories'"""
 
 SHAPE_PRODUCT_LABEL_SQL = "SELECT *, product_name || ' (' || category_name || ')' " \
     "AS product_category FROM (" + GROSS_TOP_CUSTOMER_FAVORITES_SQL + ")"
+
+SHAPE_VALUE_LABELS_SQL = (
+    "WITH emp AS (" + GROSS_BY_EMPLOYEE_SQL + "), share AS (" + GROSS_COUNTRY_SHARE_SQL
+    + "), days AS (" + CUSTOMER_DELIVERY_EXTREMES_SPLIT_SQL + """)
+SELECT 'employee' AS report, CAST(employeeid AS VARCHAR) AS item,
+       employee_title || ' (' || office_country || ') - ' || format('{:,.2f}', total_sales)
+           AS label
+FROM emp
+UNION ALL
+SELECT 'country', country, format('{:,.1f}', sales_percentage) || '%' FROM share
+UNION ALL
+SELECT 'delivery', customer_id || ':' || speed_group, format('{:,.1f}', average_delivery_time)
+FROM days""")
