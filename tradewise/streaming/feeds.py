@@ -95,22 +95,28 @@ def run_feed(spark: SparkSession, source: str, table: str, state_dir: str, check
     return writer.start()
 
 
-def run_both_feeds(spark: SparkSession, lines_source: str, orders_source: str,
-                   state_dir: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None,
-                   after_batch: Callable[[int], None] | None = None,
-                   trigger: dict | None = None):
-    """One stream over both feeds, so each batch sees lines and orders together.
+def both_feeds(spark: SparkSession, lines_source: str, orders_source: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both feeds as one stream, each row tagged with its feed in ``_feed``.
 
-    The two feeds are unioned into one stream (each row tagged with its feed),
-    which gives one checkpoint and one batch id for both change sets.
+    Columns a feed lacks are null, so one batch carries lines and orders
+    together under one checkpoint and one batch id.
     """
     lines = feed_stream(spark, lines_source, "order_details", max_files_per_trigger)
     orders = feed_stream(spark, orders_source, "order_headers", max_files_per_trigger)
-    both = (lines.withColumn("_feed", F.lit("order_details"))
+    return (lines.withColumn("_feed", F.lit("order_details"))
             .unionByName(orders.withColumn("_feed", F.lit("order_headers")),
                          allowMissingColumns=True))
 
+
+def run_both_feeds(spark: SparkSession, lines_source: str, orders_source: str,
+                   state_dir: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None,
+                   after_batch: Callable[[int], None] | None = None,
+                   trigger: dict | None = None):
+    """Start the upsert stream of both feeds as one query; returns the StreamingQuery."""
+    both = both_feeds(spark, lines_source, orders_source, max_files_per_trigger)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         for table in ("order_details", "order_headers"):
             part = batch.filter(F.col("_feed") == table).select(*schemas.column_names(table))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions import measures as M
-from tradewise.plans.logistics import delivery_status
 from tradewise.session import work_dir
-from tradewise.sources.sinks import write_table
 from tradewise.sources.tables import table_path
-from tradewise.streaming.feeds import current_state, run_both_feeds, run_feed
+from tradewise.streaming.feeds import both_feeds, current_state, feed_stream, run_feed
+from tradewise.streaming.incremental import (MONTHLY, STATUS_COUNTS, apply_month_deltas,
+                                             apply_status_deltas, latest_version,
+                                             stateful_month_deltas, stateful_status_deltas)
 
 
 def _dirs(spark: SparkSession, job: str, state_dir: str | None, checkpoint: str | None):
@@ -44,14 +45,36 @@ def stream_order_line_state(spark: SparkSession, base_dir: str, state_dir: str |
     return current_state(spark, state_dir, "order_details")
 
 
+def _run(deltas: DataFrame, checkpoint: str, apply) -> None:
+    (deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def stream_delivery_status(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                            checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the order feed; return delivery-status counts of the current orders."""
+    """Stream the order feed; keep delivery-status counts of the current orders.
+
+    Each order's latest status lives in the streaming state; a batch moves
+    only the orders it touches between counts (an order that ships moves from
+    not delivered to on time or late), and the counts are written per batch.
+    """
     state_dir, checkpoint = _dirs(spark, "stream_delivery_status", state_dir, checkpoint)
-    run_feed(spark, table_path(base_dir, "order_headers"), "order_headers", state_dir,
-             checkpoint, max_files_per_trigger).awaitTermination()
-    return delivery_status(current_state(spark, state_dir, "order_headers"))
+    path = f"{state_dir}/status"
+    orders = feed_stream(spark, table_path(base_dir, "order_headers"), "order_headers",
+                         max_files_per_trigger)
+    _run(stateful_status_deltas(orders), checkpoint,
+         lambda batch, batch_id: apply_status_deltas(spark, batch, path, batch_id))
+    counts = latest_version(spark, path, STATUS_COUNTS)
+    total = F.sum("orders")
+
+    def count(status):
+        n = F.coalesce(F.sum(F.when(F.col("status") == status, F.col("orders"))), F.lit(0))
+        return F.when(total > 0, n).cast("long")
+    return counts.agg(F.coalesce(total, F.lit(0)).cast("long").alias("total_order_number"),
+                      count("on_time").alias("on_time_delivery_count"),
+                      count("late").alias("late_delivery_count"),
+                      count("not_delivered").alias("not_delivered_count"))
 
 
 def monthly_net_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -66,29 +89,20 @@ def monthly_net_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def stream_sales_by_month(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                           checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream both feeds; after each batch write the monthly table; return the last one.
+    """Stream both feeds; keep monthly net sales; write the monthly table after each batch.
 
-    A correction replaces the earlier version of its line or order in the
-    state, so the monthly table is always computed from current rows only.
+    Each order's header month and line values live in the streaming state, so
+    a correction replaces the earlier version of its line or order and a line
+    may arrive before or long after its order; a batch only retracts and adds
+    the contributions of the orders it touches.
     """
     state_dir, checkpoint = _dirs(spark, "stream_sales_by_month", state_dir, checkpoint)
-
-    def publish(batch_id: int) -> None:
-        monthly = monthly_net_sales(current_state(spark, state_dir, "order_details"),
-                                    current_state(spark, state_dir, "order_headers"))
-        write_table(monthly, f"{state_dir}/monthly/batch_id={batch_id}")
-
-    run_both_feeds(spark, table_path(base_dir, "order_details"),
-                   table_path(base_dir, "order_headers"), state_dir, checkpoint,
-                   max_files_per_trigger, after_batch=publish).awaitTermination()
-    return latest_monthly(spark, state_dir)
-
-
-def latest_monthly(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The monthly table written by the latest batch."""
-    monthly = spark.read.parquet(f"{state_dir}/monthly")
-    last = monthly.agg(F.max("batch_id").alias("batch_id"))
-    return (monthly.join(F.broadcast(last), "batch_id").select("year", "month", "net_sales")
+    path = f"{state_dir}/monthly"
+    both = both_feeds(spark, table_path(base_dir, "order_details"),
+                      table_path(base_dir, "order_headers"), max_files_per_trigger)
+    _run(stateful_month_deltas(both), checkpoint,
+         lambda batch, batch_id: apply_month_deltas(spark, batch, path, batch_id))
+    return (latest_version(spark, path, MONTHLY).select("year", "month", "net_sales")
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
