@@ -43,7 +43,8 @@ STATUS_DELTA = T.StructType([
 def month_events(both: DataFrame) -> DataFrame:
     """Rows of both feeds reduced to what the monthly state needs."""
     return both.select(
-        "order_id", "_feed", F.unix_micros(F.col("received_at").cast("timestamp")).alias("at"),
+        "order_id", F.col("_feed").alias("feed"),
+        F.unix_micros(F.col("received_at").cast("timestamp")).alias("at"),
         "product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"),
         F.when(F.col("_feed") == "order_details", M.net()).alias("net"))
 
@@ -70,7 +71,7 @@ def update_order_month(key, batches: Iterator[pd.DataFrame],
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             at = int(row.at)
-            if row._feed == "order_headers":
+            if row.feed == "order_headers":
                 if header_at is None or at >= header_at:
                     header_at, year, month = at, _as_int(row.year), _as_int(row.month)
             else:
