@@ -1,8 +1,9 @@
 """Physical plans stay on the JVM and never pair all rows.
 
 Every report plan is checked for Python evaluation nodes and Cartesian
-products, and the main sales plan for the single order_id shuffle of the
-line feed that both the merge and the line-to-order join reuse.
+products, and the main sales plan for a merge of each feed that keeps one row
+per key on the map side before its shuffle, and for lines summed per order
+before they meet the orders.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def test_no_python_or_cartesian_nodes(spark, fn):
         assert bad not in plan
 
 
-def test_line_feed_is_shuffled_once_on_order_id(spark):
+def test_feeds_are_reduced_before_they_shuffle(spark):
     from tradewise.plans.sales import sales_by_month
     # Forbid broadcasts so the plan shows the large-table strategy.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -59,9 +60,11 @@ def test_line_feed_is_shuffled_once_on_order_id(spark):
         plan = _plan(sales_by_month(spark, os.path.join(data_root(), "sf0.01")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = [ln for ln in plan.splitlines() if "Arguments: hashpartitioning" in ln]
-    on_order_id = [ln for ln in exchanges if "hashpartitioning(order_id" in ln]
-    # One shuffle per feed on order_id, then the small month aggregate.
-    assert len(on_order_id) == 2
+    args = [ln for ln in plan.splitlines() if ln.startswith("Arguments: ")]
+    limits = [ln for ln in args if "row_number(), 1, " in ln]
+    # Both feeds: a partial group limit before the shuffle, a final one after.
+    assert sum(ln.endswith("Partial") for ln in limits) == 2
+    assert sum(ln.endswith("Final") for ln in limits) == 2
+    assert "partial_sum" in plan
     assert "SortMergeJoin" in plan
     assert "ReadSchema: struct<order_id:bigint,order_date:date,received_at:timestamp_ntz>" in plan

@@ -3,13 +3,15 @@
 The order and order-line feeds carry one row per version; a row with a later
 ``received_at`` supersedes earlier rows of the same key, and rows equal in key
 and ``received_at`` are exact copies.  The latest version per key is a
-``row_number`` window, which Spark plans with a group limit on both sides of
-the shuffle, so superseded rows are dropped before and after it.
-
-Both feeds are hash-partitioned on ``order_id`` alone.  That satisfies the
-window's clustering on ``(order_id, product_id)`` and is exactly the
-partitioning a later join or aggregation on ``order_id`` needs, so the large
-line-to-order join reuses it instead of shuffling the lines a second time.
+``row_number`` window filtered to 1, which Spark plans as a group limit on both
+sides of the window's own shuffle: every map task first keeps one row per key
+of its input, so a key with millions of copies or versions sends at most one
+row per map task across the network, and the reducer never sees the pile.
+
+The window therefore shuffles on the full key.  A report that joins current
+lines to orders at line level shuffles the (already reduced) lines once more
+on ``order_id``; most reports sum lines per order first, which Spark combines
+map-side before that shuffle.
 """
 
 from __future__ import annotations
@@ -23,15 +25,9 @@ LINE_KEYS = ["order_id", "product_id"]
 ORDER_KEYS = ["order_id"]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "received_at",
-                   partition_on: Sequence[str] | None = None) -> DataFrame:
-    """Keep, per ``keys``, the row with the greatest ``order_col``.
-
-    ``partition_on`` (a subset of ``keys``) sets the shuffle key, so the
-    result stays partitioned the way the next operator wants it.
-    """
-    if partition_on:
-        df = df.repartition(*partition_on)
+def latest_per_key(df: DataFrame, keys: Sequence[str],
+                   order_col: str = "received_at") -> DataFrame:
+    """Keep, per ``keys``, the row with the greatest ``order_col``."""
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
     return (df.withColumn("_version_rank", F.row_number().over(w))
             .filter(F.col("_version_rank") == 1)
@@ -39,10 +35,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "receive
 
 
 def current_lines(order_details: DataFrame) -> DataFrame:
-    """Latest version of every (order_id, product_id), partitioned by order_id."""
-    return latest_per_key(order_details, LINE_KEYS, partition_on=ORDER_KEYS)
+    """Latest version of every (order_id, product_id)."""
+    return latest_per_key(order_details, LINE_KEYS)
 
 
 def current_orders(order_headers: DataFrame) -> DataFrame:
     """Latest version of every order_id."""
-    return latest_per_key(order_headers, ORDER_KEYS, partition_on=ORDER_KEYS)
+    return latest_per_key(order_headers, ORDER_KEYS)

@@ -1,12 +1,13 @@
 """Building blocks shared by the report plans.
 
 The one large join in the workload is order lines to orders.  Where a report
-needs no product column, lines are first summed per ``order_id``; both sides
-are already hash-partitioned on ``order_id`` by the current-state operator, so
-that join runs without a further shuffle.  Aggregations on skewed keys (a hot
-product, a hot customer) run before any join on that key, so Spark's partial
-aggregation collapses the hot key on the map side and the join then sees one
-row per key.
+needs no product column, lines are first summed per ``order_id`` (combined
+map-side, so the join shuffles one row per order per map task, not the
+lines); the orders side is already hash-partitioned on ``order_id`` by the
+current-state operator, so only the line side moves.  Aggregations on skewed
+keys (a hot product, a hot customer) run before any join on that key, so
+Spark's partial aggregation collapses the hot key on the map side and the
+join then sees one row per key.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def shared_feed_state(spark: SparkSession, base_dir: str):
     """Merge the feeds under ``base_dir`` once for every report run inside the block.
 
     The current lines and orders are persisted (memory, spilling to disk) and
-    keep their order_id partitioning, so each report skips the scan, shuffle
-    and sort of the merge; a lost executor's blocks are recomputed from the
+    keep their partitioning on the feed keys, so each report skips the scan,
+    shuffle and sort of the merge; a lost executor's blocks are recomputed from the
     lineage.  Both are materialized before the block starts, so concurrent
     reports do not race to compute them; they are released when it ends.
     """

@@ -19,7 +19,7 @@ from tradewise.sources.tables import Tables
 def merge_changes(state: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
     """The current state after applying ``changes`` to ``state`` (None = empty)."""
     rows = changes if state is None else state.unionByName(changes)
-    return latest_per_key(rows, keys, partition_on=keys[:1])
+    return latest_per_key(rows, keys)
 
 
 def _merge_job(spark: SparkSession, base_dir: str, table: str, keys: list[str],

@@ -186,7 +186,7 @@ def logistics_shipper_freight(spark: SparkSession, base_dir: str) -> DataFrame:
 def logistics_shipper_top_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shipper, every category whose units equal the shipper's maximum.
 
-    Lines meet orders on the shared order_id partitioning and are summed per
+    Lines meet order carriers in one join on order_id and are summed per
     (carrier, product) before products and categories are joined.
     """
     t = Tables(spark, base_dir)

@@ -149,7 +149,7 @@ def product_discount_share(spark: SparkSession, base_dir: str, k: int = 5) -> Da
 def product_best_category_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order month, every category whose units equal the month's maximum.
 
-    Lines meet their orders on the shared order_id partitioning, are summed per
+    Lines meet the order months in one join on order_id, are summed per
     (product, month) and only then joined to products.
     """
     t = Tables(spark, base_dir)

@@ -62,8 +62,7 @@ def current_state(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """The current table of a feed: latest row per key over its change sets."""
     path = f"{state_dir}/{table}/changes"
     rows = spark.read.schema(schemas.schema_of(table)).parquet(path)
-    return latest_per_key(rows.select(*schemas.column_names(table)), FEED_KEYS[table],
-                          partition_on=FEED_KEYS[table][:1])
+    return latest_per_key(rows.select(*schemas.column_names(table)), FEED_KEYS[table])
 
 
 def compact(spark: SparkSession, state_dir: str, table: str, out_path: str) -> DataFrame:

@@ -59,9 +59,22 @@ def _as_int(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
+def _latest(pdf: pd.DataFrame, by: str | None = None) -> pd.DataFrame:
+    """Rows with the greatest ``at`` (per ``by`` when given); a later row wins a tie."""
+    ordered = pdf.sort_values("at", kind="stable")
+    if by is None:
+        return ordered.tail(1)
+    return ordered.drop_duplicates(by, keep="last")
+
+
 def update_order_month(key, batches: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new rows; emit the change of its monthly contribution."""
+    """Apply one order's new rows; emit the change of its monthly contribution.
+
+    Each pandas batch is first reduced to its latest header and its latest row
+    per product with vectorized operations, so a key with many versions in one
+    micro-batch costs a sort, not a Python loop over its rows.
+    """
     if state.exists:
         header_at, year, month, raw = state.get
         lines = {int(k): v for k, v in json.loads(raw).items()}
@@ -69,15 +82,16 @@ def update_order_month(key, batches: Iterator[pd.DataFrame],
         header_at, year, month, lines = None, None, None, {}
     before = _month_contribution(header_at, year, month, lines)
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            at = int(row.at)
-            if row.feed == "order_headers":
-                if header_at is None or at >= header_at:
-                    header_at, year, month = at, _as_int(row.year), _as_int(row.month)
-            else:
-                pid = int(row.product_id)
-                if pid not in lines or at >= lines[pid][0]:
-                    lines[pid] = [at, float(row.net)]
+        is_header = pdf["feed"] == "order_headers"
+        for h in _latest(pdf[is_header]).itertuples(index=False):
+            if header_at is None or int(h.at) >= header_at:
+                header_at, year, month = int(h.at), _as_int(h.year), _as_int(h.month)
+        latest = _latest(pdf[~is_header], "product_id")
+        for pid, at, net in zip(latest["product_id"].tolist(), latest["at"].tolist(),
+                                latest["net"].tolist()):
+            pid, at = int(pid), int(at)
+            if pid not in lines or at >= lines[pid][0]:
+                lines[pid] = [at, float(net)]
     after = _month_contribution(header_at, year, month, lines)
     state.update((header_at, year, month, json.dumps({str(k): v for k, v in lines.items()})))
     out = []
@@ -104,10 +118,9 @@ def update_order_status(key, batches: Iterator[pd.DataFrame],
     header_at, status = state.get if state.exists else (None, None)
     before = status
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            at = int(row.at)
-            if header_at is None or at >= header_at:
-                header_at, status = at, row.status
+        for row in _latest(pdf).itertuples(index=False):
+            if header_at is None or int(row.at) >= header_at:
+                header_at, status = int(row.at), row.status
     state.update((header_at, status))
     out = []
     if before != status:
