@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ from tradewise.sources.sinks import write_table
 MONTH_STATE = T.StructType([
     T.StructField("header_at", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("lines", T.StringType())])
+# Year and month leave Python as doubles (NaN for a missing order date), the
+# cheapest column pandas builds, and are cast back to integers in the JVM.
 MONTH_DELTA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("year", T.DoubleType()), T.StructField("month", T.DoubleType()),
     T.StructField("d_net", T.DoubleType()), T.StructField("d_orders", T.LongType())])
 
 STATUS_STATE = T.StructType([
@@ -59,21 +62,41 @@ def _as_int(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
-def _latest(pdf: pd.DataFrame, by: str | None = None) -> pd.DataFrame:
-    """Rows with the greatest ``at`` (per ``by`` when given); a later row wins a tie."""
-    ordered = pdf.sort_values("at", kind="stable")
-    if by is None:
-        return ordered.tail(1)
-    return ordered.drop_duplicates(by, keep="last")
+def _last_max(at: np.ndarray) -> int:
+    """Position of the greatest value; the later of equal values wins."""
+    return len(at) - 1 - int(np.argmax(at[::-1]))
+
+
+def _latest_per_product(pid: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Positions of each product's latest row; the later of equal times wins."""
+    order = np.lexsort((np.arange(len(pid)), at, pid))
+    sorted_pid = pid[order]
+    last = np.ones(len(order), dtype=bool)
+    last[:-1] = sorted_pid[1:] != sorted_pid[:-1]
+    return order[last]
+
+
+def _month_deltas(before, after) -> pd.DataFrame:
+    out = []
+    if before is not None:
+        out.append((before[0], before[1], -before[2], -1))
+    if after is not None:
+        out.append((after[0], after[1], after[2], 1))
+    cols = list(zip(*out)) if out else [(), (), (), ()]
+    return pd.DataFrame({
+        "year": np.array([np.nan if v is None else v for v in cols[0]], dtype="float64"),
+        "month": np.array([np.nan if v is None else v for v in cols[1]], dtype="float64"),
+        "d_net": np.array(cols[2], dtype="float64"),
+        "d_orders": np.array(cols[3], dtype="int64")})
 
 
 def update_order_month(key, batches: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one order's new rows; emit the change of its monthly contribution.
 
-    Each pandas batch is first reduced to its latest header and its latest row
-    per product with vectorized operations, so a key with many versions in one
-    micro-batch costs a sort, not a Python loop over its rows.
+    Each Arrow batch is reduced with numpy to its latest header and its latest
+    row per product, so a key with many versions in one micro-batch costs a
+    sort, not a Python loop over its rows.
     """
     if state.exists:
         header_at, year, month, raw = state.get
@@ -82,25 +105,25 @@ def update_order_month(key, batches: Iterator[pd.DataFrame],
         header_at, year, month, lines = None, None, None, {}
     before = _month_contribution(header_at, year, month, lines)
     for pdf in batches:
-        is_header = pdf["feed"] == "order_headers"
-        for h in _latest(pdf[is_header]).itertuples(index=False):
-            if header_at is None or int(h.at) >= header_at:
-                header_at, year, month = int(h.at), _as_int(h.year), _as_int(h.month)
-        latest = _latest(pdf[~is_header], "product_id")
-        for pid, at, net in zip(latest["product_id"].tolist(), latest["at"].tolist(),
-                                latest["net"].tolist()):
-            pid, at = int(pid), int(at)
-            if pid not in lines or at >= lines[pid][0]:
-                lines[pid] = [at, float(net)]
+        is_header = pdf["feed"].to_numpy() == "order_headers"
+        at = pdf["at"].to_numpy(dtype="int64")
+        if is_header.any():
+            rows = np.flatnonzero(is_header)
+            i = rows[_last_max(at[rows])]
+            if header_at is None or int(at[i]) >= header_at:
+                header_at = int(at[i])
+                year, month = _as_int(pdf["year"].iat[i]), _as_int(pdf["month"].iat[i])
+        rows = np.flatnonzero(~is_header)
+        if len(rows):
+            pid = pdf["product_id"].to_numpy()[rows].astype("int64")
+            line_at, net = at[rows], pdf["net"].to_numpy()[rows]
+            for j in _latest_per_product(pid, line_at).tolist():
+                p, a = int(pid[j]), int(line_at[j])
+                if p not in lines or a >= lines[p][0]:
+                    lines[p] = [a, float(net[j])]
     after = _month_contribution(header_at, year, month, lines)
     state.update((header_at, year, month, json.dumps({str(k): v for k, v in lines.items()})))
-    out = []
-    if before is not None:
-        out.append((before[0], before[1], -before[2], -1))
-    if after is not None:
-        out.append((after[0], after[1], after[2], 1))
-    yield pd.DataFrame(out, columns=["year", "month", "d_net", "d_orders"]).astype(
-        {"year": "Int32", "month": "Int32", "d_net": "float64", "d_orders": "int64"})
+    yield _month_deltas(before, after)
 
 
 def status_events(orders: DataFrame) -> DataFrame:
@@ -118,21 +141,25 @@ def update_order_status(key, batches: Iterator[pd.DataFrame],
     header_at, status = state.get if state.exists else (None, None)
     before = status
     for pdf in batches:
-        for row in _latest(pdf).itertuples(index=False):
-            if header_at is None or int(row.at) >= header_at:
-                header_at, status = int(row.at), row.status
+        at = pdf["at"].to_numpy(dtype="int64")
+        i = _last_max(at)
+        if header_at is None or int(at[i]) >= header_at:
+            header_at, status = int(at[i]), pdf["status"].iat[i]
     state.update((header_at, status))
-    out = []
+    moves = []
     if before != status:
         if before is not None:
-            out.append((before, -1))
-        out.append((status, 1))
-    yield pd.DataFrame(out, columns=["status", "d_orders"]).astype({"d_orders": "int64"})
+            moves.append((before, -1))
+        moves.append((status, 1))
+    yield pd.DataFrame({"status": [m[0] for m in moves],
+                        "d_orders": np.array([m[1] for m in moves], dtype="int64")})
 
 
 def stateful_month_deltas(both: DataFrame) -> DataFrame:
-    return month_events(both).groupBy("order_id").applyInPandasWithState(
+    deltas = month_events(both).groupBy("order_id").applyInPandasWithState(
         update_order_month, MONTH_DELTA, MONTH_STATE, "append", GroupStateTimeout.NoTimeout)
+    return deltas.select(*[F.when(~F.isnan(c), F.col(c).cast("int")).alias(c)
+                           for c in ("year", "month")], "d_net", "d_orders")
 
 
 def stateful_status_deltas(orders: DataFrame) -> DataFrame:
