@@ -17,7 +17,7 @@ from conftest import data_root, duck_for, rows_match
 MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans.logistics",
            "tradewise.plans.customers", "tradewise.plans.notebook",
            "tradewise.plans.cleaning", "tradewise.plans.quality",
-           "tradewise.plans.shaping", "tradewise.plans.analytics",
+           "tradewise.plans.shaping", "tradewise.plans.analytics", "tradewise.plans.territories",
            "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs"]
 SKIP = {"CURRENT_STATE_SQL"}
 
