@@ -101,3 +101,22 @@ def test_replaying_a_batch_is_idempotent(spark, tmp_dir):
         write_changes(batch, f"{tmp_dir}/state", "order_details", 0)
     rows = current_state(spark, f"{tmp_dir}/state", "order_details").collect()
     assert [(r.order_id, r.quantity) for r in rows] == [(1, 5)]
+
+
+def test_compacted_state_matches_batch_merge(spark, sf_dir, tmp_dir):
+    from tradewise.streaming.feeds import compact_state, current_state, run_feed
+    parts = _split_feed(sf_dir, "order_headers", f"{tmp_dir}/all", 5)
+    _stage(parts, f"{tmp_dir}/live/order_headers.parquet")
+    state = f"{tmp_dir}/state"
+    run_feed(spark, f"{tmp_dir}/live/order_headers.parquet", "order_headers", state,
+             f"{tmp_dir}/ckpt", max_files_per_trigger=1, compact_every=2).awaitTermination()
+    bases = sorted(os.path.basename(p) for p in glob.glob(f"{state}/order_headers/base/*"))
+    assert bases == ["batch_id=1", "batch_id=3"]
+    want = feeds.merge_order_changes(spark, sf_dir, f"{tmp_dir}/merged")
+    _same(current_state(spark, state, "order_headers"), want)
+    # A replay of batch 3 rewrites its base from base 1 and change sets 2 and 3.
+    compact_state(spark, state, "order_headers", 3)
+    _same(current_state(spark, state, "order_headers"), want)
+    # The state as of batch 2 leaves batches 3 and 4 out.
+    early = current_state(spark, state, "order_headers", as_of=2)
+    assert early.count() < want.count()

@@ -9,10 +9,15 @@ an unfinished batch with the same files and the same batch id: the replay
 overwrites that batch's change set instead of adding a second copy, and no
 batch is lost or applied twice.
 
-The current table is the latest version per key over all change sets
-(merge on read), which is the same function the batch merge computes, so a
-late row only wins when its ``received_at`` is later; nothing is dropped by a
-watermark.  :func:`compact` folds the change sets into one table.
+The current table is the latest version per key over the change sets (merge
+on read), which is the same function the batch merge computes, so a late row
+only wins when its ``received_at`` is later; nothing is dropped by a
+watermark.  Every ``compact_every`` batches the stream also folds the state
+into a base table, ``base/batch_id=<n>``: the current table as of batch n.  A
+read then takes the newest complete base and only the change sets after it,
+so its cost follows the size of the state, not the length of the history.
+A base is written from the previous base and the change sets up to its own
+batch, so a replayed batch rewrites the same base.
 """
 
 from __future__ import annotations
@@ -29,10 +34,14 @@ from tradewise.sources.sinks import write_table
 FEED_KEYS = {"order_headers": ORDER_KEYS, "order_details": LINE_KEYS}
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -58,11 +67,56 @@ def write_changes(batch: DataFrame, state_dir: str, table: str, batch_id: int) -
     write_table(changes, f"{state_dir}/{table}/changes/batch_id={batch_id}")
 
 
-def current_state(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """The current table of a feed: latest row per key over its change sets."""
-    path = f"{state_dir}/{table}/changes"
-    rows = spark.read.schema(schemas.schema_of(table)).parquet(path)
-    return latest_per_key(rows.select(*schemas.column_names(table)), FEED_KEYS[table])
+def _complete_bases(spark: SparkSession, state_dir: str, table: str) -> list[int]:
+    """Batch ids of the base tables whose write finished (``_SUCCESS`` present)."""
+    fs, root = _fs(spark, f"{state_dir}/{table}/base")
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _rows(spark: SparkSession, path: str, table: str) -> DataFrame:
+    schema = schemas.schema_of(table).add("batch_id", "long")
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def current_state(spark: SparkSession, state_dir: str, table: str,
+                  as_of: int | None = None, bases_before: int | None = None) -> DataFrame:
+    """The current table of a feed: latest row per key over base and change sets.
+
+    ``as_of`` limits the state to batches up to that id (the default is all);
+    ``bases_before`` lets only bases of earlier batches serve as the start.
+    """
+    bases = [b for b in _complete_bases(spark, state_dir, table)
+             if (as_of is None or b <= as_of) and (bases_before is None or b < bases_before)]
+    cols = schemas.column_names(table)
+    changes = _rows(spark, f"{state_dir}/{table}/changes", table)
+    if as_of is not None:
+        changes = changes.filter(F.col("batch_id") <= as_of)
+    if bases:
+        base = bases[-1]
+        changes = changes.filter(F.col("batch_id") > base)
+        base_rows = spark.read.schema(schemas.schema_of(table)).parquet(
+            f"{state_dir}/{table}/base/batch_id={base}")
+        rows = base_rows.select(*cols).unionByName(changes.select(*cols))
+    else:
+        rows = changes.select(*cols)
+    return latest_per_key(rows, FEED_KEYS[table])
+
+
+def compact_state(spark: SparkSession, state_dir: str, table: str, batch_id: int) -> None:
+    """Write the base table of ``batch_id``: the current state as of that batch.
+
+    It is built from an earlier base, never from the one being rewritten.
+    """
+    write_table(current_state(spark, state_dir, table, as_of=batch_id, bases_before=batch_id),
+                f"{state_dir}/{table}/base/batch_id={batch_id}")
 
 
 def compact(spark: SparkSession, state_dir: str, table: str, out_path: str) -> DataFrame:
@@ -71,18 +125,26 @@ def compact(spark: SparkSession, state_dir: str, table: str, out_path: str) -> D
     return spark.read.parquet(out_path)
 
 
+def _due(batch_id: int, compact_every: int | None) -> bool:
+    return bool(compact_every) and (batch_id + 1) % compact_every == 0
+
+
 def run_feed(spark: SparkSession, source: str, table: str, state_dir: str, checkpoint: str,
              max_files_per_trigger: int | None = None,
              after_batch: Callable[[int], None] | None = None,
-             trigger: dict | None = None):
+             trigger: dict | None = None, compact_every: int | None = 20):
     """Start the upsert stream of one feed; returns the StreamingQuery.
 
     The default trigger processes everything available, in batches of at most
-    ``max_files_per_trigger`` files, and stops.  ``after_batch(batch_id)`` runs
-    after each batch's change set is written.
+    ``max_files_per_trigger`` files, and stops.  Every ``compact_every``
+    batches (never when it is None or 0) the state is folded into a base
+    table.  ``after_batch(batch_id)`` runs after each batch's change set is
+    written.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, state_dir, table, batch_id)
+        if _due(batch_id, compact_every):
+            compact_state(spark, state_dir, table, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -112,7 +174,7 @@ def run_both_feeds(spark: SparkSession, lines_source: str, orders_source: str,
                    state_dir: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
                    after_batch: Callable[[int], None] | None = None,
-                   trigger: dict | None = None):
+                   trigger: dict | None = None, compact_every: int | None = 20):
     """Start the upsert stream of both feeds as one query; returns the StreamingQuery."""
     both = both_feeds(spark, lines_source, orders_source, max_files_per_trigger)
 
@@ -120,6 +182,8 @@ def run_both_feeds(spark: SparkSession, lines_source: str, orders_source: str,
         for table in ("order_details", "order_headers"):
             part = batch.filter(F.col("_feed") == table).select(*schemas.column_names(table))
             write_changes(part, state_dir, table, batch_id)
+            if _due(batch_id, compact_every):
+                compact_state(spark, state_dir, table, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
