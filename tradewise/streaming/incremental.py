@@ -1,170 +1,112 @@
 """Incremental streaming aggregates over the order feeds.
 
-Each order keeps a small state in Spark's streaming state store, keyed by
-``order_id``: the latest header it has seen (by ``received_at``) and the
-latest net value of each of its lines.  When a batch brings rows for an order,
-the order's old contribution is retracted and its new one added, so a batch
-emits only the changes of the orders it touches.  The running table is the
-previous batch's table plus the batch's changes, written under the batch id.
-
-The state store is versioned by batch, so a batch replayed after a stop starts
-from the state of the batch before it and emits the same changes; its table
-version is rewritten from the same previous version.  No row is dropped for
-being late: a row only wins if its ``received_at`` is later.
+Every micro-batch is applied in ``foreachBatch`` with DataFrame operations
+only.  The feeds' current state lives in the feed state folder (change sets
+and periodic bases, see :mod:`tradewise.streaming.feeds`).  For the orders a
+batch touches, the state as of the previous batch gives each order's old
+contribution; the same rows unioned with the batch and reduced to the latest
+version per key give its new one.  The batch emits ``new - old`` per group
+(month or delivery status), and the running table is the previous batch's
+table plus those changes, written under the batch id.  Then the batch's own
+rows are stored as its change set.
+
+Reading the state ``as_of`` the previous batch makes a replayed batch see the
+same old state and emit the same changes, whether or not its change set or
+table version were written before a stop.  No row is dropped for being late:
+a row only wins if its ``received_at`` is later.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tradewise import schemas
 from tradewise.functions import measures as M
+from tradewise.operators.current import LINE_KEYS, ORDER_KEYS, latest_per_key
 from tradewise.sources.sinks import write_table
-
-MONTH_STATE = T.StructType([
-    T.StructField("header_at", T.LongType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("lines", T.StringType())])
-# Year and month leave Python as doubles (NaN for a missing order date), the
-# cheapest column pandas builds, and are cast back to integers in the JVM.
-MONTH_DELTA = T.StructType([
-    T.StructField("year", T.DoubleType()), T.StructField("month", T.DoubleType()),
-    T.StructField("d_net", T.DoubleType()), T.StructField("d_orders", T.LongType())])
-
-STATUS_STATE = T.StructType([
-    T.StructField("header_at", T.LongType()), T.StructField("status", T.StringType())])
-STATUS_DELTA = T.StructType([
-    T.StructField("status", T.StringType()), T.StructField("d_orders", T.LongType())])
-
-
-def month_events(both: DataFrame) -> DataFrame:
-    """Rows of both feeds reduced to what the monthly state needs."""
-    return both.select(
-        "order_id", F.col("_feed").alias("feed"),
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("at"),
-        "product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-        F.when(F.col("_feed") == "order_details", M.net()).alias("net"))
-
-
-def _month_contribution(header_at, year, month, lines):
-    if header_at is None or not lines:
-        return None
-    return (year, month, float(sum(v[1] for v in lines.values())))
-
-
-def _as_int(v):
-    return None if v is None or pd.isna(v) else int(v)
+from tradewise.streaming.feeds import _due, compact_state, current_state, write_changes
 
 
-def _last_max(at: np.ndarray) -> int:
-    """Position of the greatest value; the later of equal values wins."""
-    return len(at) - 1 - int(np.argmax(at[::-1]))
+def state_before(spark: SparkSession, state_dir: str, table: str, batch_id: int) -> DataFrame:
+    """The current table of a feed as of the batch before ``batch_id`` (empty at first)."""
+    if batch_id == 0 or not _exists(spark, f"{state_dir}/{table}/changes"):
+        return spark.createDataFrame([], schemas.schema_of(table))
+    return current_state(spark, state_dir, table, as_of=batch_id - 1)
 
 
-def _latest_per_product(pid: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Positions of each product's latest row; the later of equal times wins."""
-    order = np.lexsort((np.arange(len(pid)), at, pid))
-    sorted_pid = pid[order]
-    last = np.ones(len(order), dtype=bool)
-    last[:-1] = sorted_pid[1:] != sorted_pid[:-1]
-    return order[last]
+def _touched(state: DataFrame, keys: DataFrame) -> DataFrame:
+    return state.join(keys, "order_id", "left_semi")
 
 
-def _month_deltas(before, after) -> pd.DataFrame:
-    out = []
-    if before is not None:
-        out.append((before[0], before[1], -before[2], -1))
-    if after is not None:
-        out.append((after[0], after[1], after[2], 1))
-    cols = list(zip(*out)) if out else [(), (), (), ()]
-    return pd.DataFrame({
-        "year": np.array([np.nan if v is None else v for v in cols[0]], dtype="float64"),
-        "month": np.array([np.nan if v is None else v for v in cols[1]], dtype="float64"),
-        "d_net": np.array(cols[2], dtype="float64"),
-        "d_orders": np.array(cols[3], dtype="int64")})
+def order_contributions(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order with a header and at least one line: its month and its net sales."""
+    per_order = lines.groupBy("order_id").agg(F.sum(M.net()).alias("net"))
+    month = orders.select("order_id", F.year("order_date").alias("year"),
+                          F.month("order_date").alias("month"))
+    return per_order.join(month, "order_id").select("year", "month", "net")
 
 
-def update_order_month(key, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new rows; emit the change of its monthly contribution.
+def month_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
+                 batch_id: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Changes of net sales and order count per (year, month) made by one batch.
 
-    Each Arrow batch is reduced with numpy to its latest header and its latest
-    row per product, so a key with many versions in one micro-batch costs a
-    sort, not a Python loop over its rows.
+    Returns the deltas and the frames persisted for them (to release after use).
     """
-    if state.exists:
-        header_at, year, month, raw = state.get
-        lines = {int(k): v for k, v in json.loads(raw).items()}
-    else:
-        header_at, year, month, lines = None, None, None, {}
-    before = _month_contribution(header_at, year, month, lines)
-    for pdf in batches:
-        is_header = pdf["feed"].to_numpy() == "order_headers"
-        at = pdf["at"].to_numpy(dtype="int64")
-        if is_header.any():
-            rows = np.flatnonzero(is_header)
-            i = rows[_last_max(at[rows])]
-            if header_at is None or int(at[i]) >= header_at:
-                header_at = int(at[i])
-                year, month = _as_int(pdf["year"].iat[i]), _as_int(pdf["month"].iat[i])
-        rows = np.flatnonzero(~is_header)
-        if len(rows):
-            pid = pdf["product_id"].to_numpy()[rows].astype("int64")
-            line_at, net = at[rows], pdf["net"].to_numpy()[rows]
-            for j in _latest_per_product(pid, line_at).tolist():
-                p, a = int(pid[j]), int(line_at[j])
-                if p not in lines or a >= lines[p][0]:
-                    lines[p] = [a, float(net[j])]
-    after = _month_contribution(header_at, year, month, lines)
-    state.update((header_at, year, month, json.dumps({str(k): v for k, v in lines.items()})))
-    yield _month_deltas(before, after)
-
-
-def status_events(orders: DataFrame) -> DataFrame:
-    """Order rows reduced to arrival time and delivery status."""
-    status = (F.when(M.unshipped(), "not_delivered").when(M.on_time(), "on_time")
-              .when(M.late(), "late").otherwise("other"))
-    return orders.select("order_id",
-                         F.unix_micros(F.col("received_at").cast("timestamp")).alias("at"),
-                         status.alias("status"))
-
-
-def update_order_status(key, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new versions; emit the move between status counts."""
-    header_at, status = state.get if state.exists else (None, None)
-    before = status
-    for pdf in batches:
-        at = pdf["at"].to_numpy(dtype="int64")
-        i = _last_max(at)
-        if header_at is None or int(at[i]) >= header_at:
-            header_at, status = int(at[i]), pdf["status"].iat[i]
-    state.update((header_at, status))
-    moves = []
-    if before != status:
-        if before is not None:
-            moves.append((before, -1))
-        moves.append((status, 1))
-    yield pd.DataFrame({"status": [m[0] for m in moves],
-                        "d_orders": np.array([m[1] for m in moves], dtype="int64")})
-
-
-def stateful_month_deltas(both: DataFrame) -> DataFrame:
-    deltas = month_events(both).groupBy("order_id").applyInPandasWithState(
-        update_order_month, MONTH_DELTA, MONTH_STATE, "append", GroupStateTimeout.NoTimeout)
-    return deltas.select(*[F.when(~F.isnan(c), F.col(c).cast("int")).alias(c)
-                           for c in ("year", "month")], "d_net", "d_orders")
-
-
-def stateful_status_deltas(orders: DataFrame) -> DataFrame:
-    return status_events(orders).groupBy("order_id").applyInPandasWithState(
-        update_order_status, STATUS_DELTA, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
+    lines_b = batch.filter(F.col("_feed") == "order_details").select(
+        *schemas.column_names("order_details"))
+    orders_b = batch.filter(F.col("_feed") == "order_headers").select(
+        *schemas.column_names("order_headers"))
+    keys = lines_b.select("order_id").union(orders_b.select("order_id")).distinct()
+    old_lines = _touched(state_before(spark, state_dir, "order_details", batch_id), keys)
+    old_orders = _touched(state_before(spark, state_dir, "order_headers", batch_id), keys)
+    kept = [old_lines.persist(StorageLevel.MEMORY_AND_DISK),
+            old_orders.persist(StorageLevel.MEMORY_AND_DISK)]
+    new_lines = latest_per_key(old_lines.unionByName(lines_b), LINE_KEYS)
+    new_orders = latest_per_key(old_orders.unionByName(orders_b), ORDER_KEYS)
+    old = order_contributions(old_lines, old_orders).select(
+        "year", "month", (-F.col("net")).alias("d_net"), F.lit(-1).alias("d_orders"))
+    new = order_contributions(new_lines, new_orders).select(
+        "year", "month", F.col("net").alias("d_net"), F.lit(1).alias("d_orders"))
+    deltas = (old.unionByName(new).groupBy("year", "month")
+              .agg(F.sum("d_net").alias("d_net"), F.sum("d_orders").alias("d_orders")))
+    return deltas, kept
+
+
+def delivery_status() -> Column:
+    """Delivery status of an order row; shipped with no required date is ``other``."""
+    return (F.when(M.unshipped(), "not_delivered").when(M.on_time(), "on_time")
+            .when(M.late(), "late").otherwise("other"))
+
+
+def status_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
+                  batch_id: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Moves of orders between delivery-status counts made by one batch."""
+    orders_b = batch.select(*schemas.column_names("order_headers"))
+    keys = orders_b.select("order_id").distinct()
+    old_orders = _touched(state_before(spark, state_dir, "order_headers", batch_id), keys)
+    kept = [old_orders.persist(StorageLevel.MEMORY_AND_DISK)]
+    new_orders = latest_per_key(old_orders.unionByName(orders_b), ORDER_KEYS)
+    old = old_orders.select(delivery_status().alias("status"),
+                            F.lit(-1).alias("d_orders"))
+    new = new_orders.select(delivery_status().alias("status"),
+                            F.lit(1).alias("d_orders"))
+    deltas = old.unionByName(new).groupBy("status").agg(F.sum("d_orders").alias("d_orders"))
+    return deltas, kept
+
+
+def store_changes(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int,
+                  tables: tuple[str, ...], compact_every: int | None) -> None:
+    """Write the batch's change set of each feed, and a base when one is due."""
+    for table in tables:
+        rows = batch
+        if "_feed" in batch.columns:
+            rows = batch.filter(F.col("_feed") == table)
+        write_changes(rows.select(*schemas.column_names(table)), state_dir, table, batch_id)
+        if _due(batch_id, compact_every):
+            compact_state(spark, state_dir, table, batch_id)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

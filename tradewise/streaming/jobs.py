@@ -8,6 +8,7 @@ pass the same ones again to resume a stopped job where it left off.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from tradewise.session import work_dir
 from tradewise.sources.tables import table_path
 from tradewise.streaming.feeds import both_feeds, current_state, feed_stream, run_feed
 from tradewise.streaming.incremental import (MONTHLY, STATUS_COUNTS, apply_month_deltas,
-                                             apply_status_deltas, latest_version,
-                                             stateful_month_deltas, stateful_status_deltas)
+                                             apply_status_deltas, latest_version, month_deltas,
+                                             status_deltas, store_changes)
 
 
 def _dirs(spark: SparkSession, job: str, state_dir: str | None, checkpoint: str | None):
@@ -45,26 +46,44 @@ def stream_order_line_state(spark: SparkSession, base_dir: str, state_dir: str |
     return current_state(spark, state_dir, "order_details")
 
 
-def _run(deltas: DataFrame, checkpoint: str, apply) -> None:
-    (deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, checkpoint: str, apply) -> None:
+    (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def _apply_batch(spark: SparkSession, deltas_of, write_table_version, state_dir: str,
+                 tables: tuple[str, ...], compact_every: int | None):
+    """The foreachBatch function: table version first, then the batch's change sets."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        deltas, kept = deltas_of(spark, batch, state_dir, batch_id)
+        try:
+            write_table_version(deltas, batch_id)
+            store_changes(spark, batch, state_dir, batch_id, tables, compact_every)
+        finally:
+            for df in (*kept, batch):
+                df.unpersist()
+    return apply
+
+
 def stream_delivery_status(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                            checkpoint: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int | None = 20) -> DataFrame:
     """Stream the order feed; keep delivery-status counts of the current orders.
 
-    Each order's latest status lives in the streaming state; a batch moves
-    only the orders it touches between counts (an order that ships moves from
-    not delivered to on time or late), and the counts are written per batch.
+    A batch looks up the orders it touches in the order state as of the batch
+    before, moves each of them from its old status to its new one (an order
+    that ships moves from not delivered to on time or late), writes the counts
+    under its batch id and then stores its rows in the order state.
     """
     state_dir, checkpoint = _dirs(spark, "stream_delivery_status", state_dir, checkpoint)
     path = f"{state_dir}/status"
     orders = feed_stream(spark, table_path(base_dir, "order_headers"), "order_headers",
                          max_files_per_trigger)
-    _run(stateful_status_deltas(orders), checkpoint,
-         lambda batch, batch_id: apply_status_deltas(spark, batch, path, batch_id))
+    _run(orders, checkpoint, _apply_batch(
+        spark, status_deltas, lambda d, b: apply_status_deltas(spark, d, path, b),
+        state_dir, ("order_headers",), compact_every))
     counts = latest_version(spark, path, STATUS_COUNTS)
     total = F.sum("orders")
 
@@ -88,20 +107,23 @@ def monthly_net_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def stream_sales_by_month(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                           checkpoint: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int | None = 20) -> DataFrame:
     """Stream both feeds; keep monthly net sales; write the monthly table after each batch.
 
-    Each order's header month and line values live in the streaming state, so
-    a correction replaces the earlier version of its line or order and a line
-    may arrive before or long after its order; a batch only retracts and adds
-    the contributions of the orders it touches.
+    Lines and orders come in one stream, so they share batch ids.  A batch
+    takes the lines and headers of the orders it touches from the feed state
+    as of the batch before, retracts those orders' old month contributions and
+    adds their new ones, so a correction replaces the earlier version of its
+    line or order, and a line may arrive before or long after its order.
     """
     state_dir, checkpoint = _dirs(spark, "stream_sales_by_month", state_dir, checkpoint)
     path = f"{state_dir}/monthly"
     both = both_feeds(spark, table_path(base_dir, "order_details"),
                       table_path(base_dir, "order_headers"), max_files_per_trigger)
-    _run(stateful_month_deltas(both), checkpoint,
-         lambda batch, batch_id: apply_month_deltas(spark, batch, path, batch_id))
+    _run(both, checkpoint, _apply_batch(
+        spark, month_deltas, lambda d, b: apply_month_deltas(spark, d, path, b),
+        state_dir, ("order_details", "order_headers"), compact_every))
     return (latest_version(spark, path, MONTHLY).select("year", "month", "net_sales")
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
