@@ -96,8 +96,8 @@ def test_anomaly_flags_match_brute_force(spark, odd_dir):
     lines, orders, per = _per_order(odd_dir)
     bad_disc = lines[(lines.discount < 0) | (lines.discount > 1)].order_id.unique()
     t = Tables(spark, odd_dir)
-    cuts = analytics.anomaly_cuts(C.lines(t), C.orders(t), 0.99).first()
-    freight_cut, qty_cut = cuts._freight_cut, cuts._qty_cut
+    cuts = analytics.anomaly_cuts(C.lines(t), C.orders(t), 0.99)
+    freight_cut, qty_cut = spark.range(1).select(*cuts).first()
     assert _rank_bounded(orders.freight, 0.99, freight_cut)
     assert _rank_bounded(lines.quantity, 0.99, qty_cut)
     want = {}

@@ -1,7 +1,7 @@
 """Physical plans stay on the JVM and never pair all rows.
 
-Every report plan is checked for Python evaluation nodes and Cartesian
-products, and the main sales plan for a merge of each feed that keeps one row
+Every report plan is checked for Python evaluation nodes, Cartesian
+products and nested-loop joins (one-row totals are scalar subqueries), and the main sales plan for a merge of each feed that keeps one row
 per key on the map side before its shuffle, and for lines summed per order
 before they meet the orders.
 """
@@ -48,7 +48,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("fn", _reports())
 def test_no_python_or_cartesian_nodes(spark, fn):
     plan = _plan(fn(spark, os.path.join(data_root(), "sf0.01")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas",
+                "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
 

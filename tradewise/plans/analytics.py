@@ -8,7 +8,7 @@ broadcast, so no per-customer or per-order data ever reaches the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions import measures as M
@@ -73,9 +73,9 @@ def approx_orders_by_country(spark: SparkSession, base_dir: str, lg_config_k: in
             .orderBy(F.col("net_sales").desc(), F.col("country").asc_nulls_last()))
 
 
-def _score(value: str, qs: str, higher_is_better: bool = True):
-    """1-4 by the quartile cut points in array column ``qs``."""
-    v, q = F.col(value), F.col(qs)
+def _score(value: str, q: Column, higher_is_better: bool = True):
+    """1-4 by the quartile cut points in the array ``q``."""
+    v = F.col(value)
     above = (F.when(v > q[0], 1).otherwise(0) + F.when(v > q[1], 1).otherwise(0)
              + F.when(v > q[2], 1).otherwise(0))
     score = (F.lit(1) + above) if higher_is_better else (F.lit(4) - above)
@@ -100,18 +100,17 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net_sales"),
         F.max("order_date").alias("last_order_date"))
         .join(c.select("customer_id"), "customer_id", "left_semi"))
-    ref = per_order.agg(F.max("order_date").alias("_ref"))
-    buyers = per_customer.crossJoin(F.broadcast(ref)).withColumn(
-        "recency_days", F.datediff("_ref", "last_order_date"))
-    cuts = buyers.agg(
-        F.percentile_approx("recency_days", [0.25, 0.5, 0.75]).alias("_qr"),
-        F.percentile_approx("orders", [0.25, 0.5, 0.75]).alias("_qf"),
-        F.percentile_approx("net_sales", [0.25, 0.5, 0.75]).alias("_qm"))
-    scored = buyers.crossJoin(F.broadcast(cuts)).select(
+    ref = per_order.agg(F.max("order_date")).scalar()
+    buyers = per_customer.withColumn("recency_days", F.datediff(ref, "last_order_date"))
+    cuts = buyers.agg(F.struct(
+        F.percentile_approx("recency_days", [0.25, 0.5, 0.75]).alias("r"),
+        F.percentile_approx("orders", [0.25, 0.5, 0.75]).alias("f"),
+        F.percentile_approx("net_sales", [0.25, 0.5, 0.75]).alias("m"))).scalar()
+    scored = buyers.select(
         "customer_id", "orders", "net_sales", "last_order_date", "recency_days",
-        _score("recency_days", "_qr", higher_is_better=False).alias("r_score"),
-        _score("orders", "_qf").alias("f_score"),
-        _score("net_sales", "_qm").alias("m_score"))
+        _score("recency_days", cuts["r"], higher_is_better=False).alias("r_score"),
+        _score("orders", cuts["f"]).alias("f_score"),
+        _score("net_sales", cuts["m"]).alias("m_score"))
     out = c.join(scored, "customer_id", "left")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (F.when(F.col("orders").isNull(), "prospect")
@@ -127,16 +126,16 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
                       "r_score", "f_score", "m_score", segment.alias("segment"))
 
 
-def anomaly_cuts(lines: DataFrame, orders: DataFrame, high_quantile: float) -> DataFrame:
-    """One row: the ``high_quantile`` of order freight and of line quantity.
+def anomaly_cuts(lines: DataFrame, orders: DataFrame,
+                 high_quantile: float) -> tuple[Column, Column]:
+    """The ``high_quantile`` of order freight and of line quantity, as scalar subqueries.
 
     ``percentile_approx`` keeps a bounded summary per partition (rank error
-    at most count / 10000), so the cut costs one pass at any scale.
+    at most count / 10000), so each cut costs one pass at any scale.
     """
-    freight = orders.agg(F.percentile_approx(F.col("freight").cast("double"), high_quantile)
-                         .alias("_freight_cut"))
-    qty = lines.agg(F.percentile_approx("quantity", high_quantile).alias("_qty_cut"))
-    return freight.crossJoin(qty)
+    freight = orders.agg(F.percentile_approx(F.col("freight").cast("double"), high_quantile))
+    qty = lines.agg(F.percentile_approx("quantity", high_quantile))
+    return freight.scalar(), qty.scalar()
 
 
 def order_anomaly_flags(spark: SparkSession, base_dir: str, high_quantile: float = 0.99,
@@ -160,8 +159,9 @@ def order_anomaly_flags(spark: SparkSession, base_dir: str, high_quantile: float
         F.sum(M.net()).alias("net_sales"))
     o = C.orders(t).select("order_id", "customer_id", "order_date", "required_date",
                            "shipped_date", F.col("freight").cast("double").alias("freight"))
-    cuts = anomaly_cuts(lines, o, high_quantile)
-    joined = (o.join(per_order, "order_id", "left").crossJoin(F.broadcast(cuts))
+    freight_cut, qty_cut = anomaly_cuts(lines, o, high_quantile)
+    joined = (o.join(per_order, "order_id", "left")
+              .withColumn("_freight_cut", freight_cut).withColumn("_qty_cut", qty_cut)
               .withColumn("delay_days", M.days_between("shipped_date", "required_date")))
     checks = [
         ("negative_freight", F.col("freight") < 0),

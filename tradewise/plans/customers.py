@@ -61,8 +61,8 @@ def country_share(spark: SparkSession, base_dir: str, measure: str = "net") -> D
     else:
         aggs += [F.sum("gross").alias("total_sales")]
     per_country = per_customer.groupBy("country").agg(*aggs)
-    total = C.lines(t).agg(F.sum(M.measure(measure)).alias("_total"))
-    joined = per_country.crossJoin(F.broadcast(total))
+    joined = per_country.withColumn(
+        "_total", C.lines(t).agg(F.sum(M.measure(measure))).scalar())
     if measure == "net":
         out = joined.select("country", "customer_count", "net_sales",
                             share_of(F.col("_gross"), F.col("_total")).alias("sales_percentage"),

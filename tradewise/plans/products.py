@@ -67,7 +67,7 @@ def product_price_extremes_share(spark: SparkSession, base_dir: str, k: int = 5)
     """The k dearest and k cheapest sold products, with their share of all net sales.
 
     The share's denominator is the net of every current line, joined or not;
-    it is one row and is attached with a broadcast nested-loop join.
+    it is a scalar subquery, computed once and inlined as a value.
     """
     t = Tables(spark, base_dir)
     per_product = C.product_totals(t, {"net": F.sum(M.net())})
@@ -77,10 +77,10 @@ def product_price_extremes_share(spark: SparkSession, base_dir: str, k: int = 5)
     ties = ["product_name", "category_name"]
     both = top_k(groups, "unit_price", ties, k).unionByName(
         bottom_k(groups, "unit_price", ties, k))
-    total = C.lines(t).agg(F.sum(M.net()).alias("_total"))
-    return (both.crossJoin(F.broadcast(total))
+    total = C.lines(t).agg(F.sum(M.net())).scalar()
+    return (both
             .select("product_name", "category_name", "unit_price", "per_product_net_sales",
-                    share_of(F.col("per_product_net_sales"), F.col("_total"))
+                    share_of(F.col("per_product_net_sales"), total)
                     .alias("share_total_sales"))
             .orderBy(F.col("unit_price").desc_nulls_first(), *ties))
 
