@@ -120,3 +120,26 @@ def test_compacted_state_matches_batch_merge(spark, sf_dir, tmp_dir):
     # The state as of batch 2 leaves batches 3 and 4 out.
     early = current_state(spark, state, "order_headers", as_of=2)
     assert early.count() < want.count()
+
+
+def test_aggregates_read_bucketed_bases(spark, sf_dir, tmp_dir):
+    from pyspark.sql import functions as F
+    from tradewise.streaming.feeds import current_state
+    lines = _split_feed(sf_dir, "order_details", f"{tmp_dir}/l", 5)
+    heads = _split_feed(sf_dir, "order_headers", f"{tmp_dir}/h", 5)
+    live = f"{tmp_dir}/live"
+    _stage(lines, f"{live}/order_details.parquet")
+    _stage(heads, f"{live}/order_headers.parquet")
+    state = f"{tmp_dir}/state"
+    got = jobs.stream_sales_by_month(spark, live, state, f"{tmp_dir}/ckpt",
+                                     max_files_per_trigger=1, compact_every=2)
+    assert glob.glob(f"{state}/order_details/base/batch_id=1/_bucket=*")
+    _same(got, sales.sales_by_month(spark, sf_dir).drop("quarter"))
+    status = jobs.stream_delivery_status(spark, live, f"{tmp_dir}/s2", f"{tmp_dir}/c2",
+                                         max_files_per_trigger=1, compact_every=2)
+    _same(status, logistics.logistics_delivery_status(spark, sf_dir))
+    # Reading only some orders gives exactly their rows of the full state.
+    full = current_state(spark, state, "order_details")
+    some = full.select("order_id").distinct().where(F.col("order_id") % 7 == 3)
+    _same(current_state(spark, state, "order_details", order_ids=some),
+          full.join(some, "order_id", "left_semi"))

@@ -18,6 +18,13 @@ read then takes the newest complete base and only the change sets after it,
 so its cost follows the size of the state, not the length of the history.
 A base is written from the previous base and the change sets up to its own
 batch, so a replayed batch rewrites the same base.
+
+Bases are partitioned by ``_bucket``, a hash of ``order_id`` into
+``STATE_BUCKETS`` buckets, and written after a rebalance on it, so each
+bucket holds a few files of similar size.  A reader that only needs some
+orders (a batch looking up the orders it touches) names them in
+``order_ids``: it reads only the buckets those orders hash to, and semi-joins
+the rows to them before merging.
 """
 
 from __future__ import annotations
@@ -32,6 +39,14 @@ from tradewise.operators.current import LINE_KEYS, ORDER_KEYS, latest_per_key
 from tradewise.sources.sinks import write_table
 
 FEED_KEYS = {"order_headers": ORDER_KEYS, "order_details": LINE_KEYS}
+# Number of order_id hash buckets a state base is partitioned into.  It is
+# part of the state's layout: keep it for the life of a state folder.
+STATE_BUCKETS = 64
+
+
+def order_bucket(col: str = "order_id"):
+    """The state bucket of an order id (xxhash64, non-negative modulus)."""
+    return F.pmod(F.xxhash64(col), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,12 +101,20 @@ def _rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _buckets_of(order_ids: DataFrame) -> list[int]:
+    """The distinct state buckets of some order ids (at most ``STATE_BUCKETS`` values)."""
+    return sorted(r[0] for r in order_ids.select(order_bucket().alias("b"))
+                  .where(F.col("b").isNotNull()).distinct().collect())
+
+
 def current_state(spark: SparkSession, state_dir: str, table: str,
-                  as_of: int | None = None, bases_before: int | None = None) -> DataFrame:
+                  as_of: int | None = None, bases_before: int | None = None,
+                  order_ids: DataFrame | None = None) -> DataFrame:
     """The current table of a feed: latest row per key over base and change sets.
 
     ``as_of`` limits the state to batches up to that id (the default is all);
-    ``bases_before`` lets only bases of earlier batches serve as the start.
+    ``bases_before`` lets only bases of earlier batches serve as the start;
+    ``order_ids`` (a frame with an ``order_id`` column) limits it to those orders.
     """
     bases = [b for b in _complete_bases(spark, state_dir, table)
              if (as_of is None or b <= as_of) and (bases_before is None or b < bases_before)]
@@ -102,11 +125,17 @@ def current_state(spark: SparkSession, state_dir: str, table: str,
     if bases:
         base = bases[-1]
         changes = changes.filter(F.col("batch_id") > base)
-        base_rows = spark.read.schema(schemas.schema_of(table)).parquet(
+        base_rows = spark.read.schema(schemas.schema_of(table).add("_bucket", "integer")).parquet(
             f"{state_dir}/{table}/base/batch_id={base}")
+        if order_ids is not None:
+            buckets = _buckets_of(order_ids)
+            if len(buckets) < STATE_BUCKETS:
+                base_rows = base_rows.filter(F.col("_bucket").isin(buckets))
         rows = base_rows.select(*cols).unionByName(changes.select(*cols))
     else:
         rows = changes.select(*cols)
+    if order_ids is not None:
+        rows = rows.join(order_ids.select("order_id"), "order_id", "left_semi").select(*cols)
     return latest_per_key(rows, FEED_KEYS[table])
 
 
@@ -115,8 +144,9 @@ def compact_state(spark: SparkSession, state_dir: str, table: str, batch_id: int
 
     It is built from an earlier base, never from the one being rewritten.
     """
-    write_table(current_state(spark, state_dir, table, as_of=batch_id, bases_before=batch_id),
-                f"{state_dir}/{table}/base/batch_id={batch_id}")
+    state = current_state(spark, state_dir, table, as_of=batch_id, bases_before=batch_id)
+    write_table(state.withColumn("_bucket", order_bucket()).hint("rebalance", "_bucket"),
+                f"{state_dir}/{table}/base/batch_id={batch_id}", partition_by=["_bucket"])
 
 
 def compact(spark: SparkSession, state_dir: str, table: str, out_path: str) -> DataFrame:

@@ -30,15 +30,12 @@ from tradewise.sources.sinks import write_table
 from tradewise.streaming.feeds import _due, compact_state, current_state, write_changes
 
 
-def state_before(spark: SparkSession, state_dir: str, table: str, batch_id: int) -> DataFrame:
-    """The current table of a feed as of the batch before ``batch_id`` (empty at first)."""
+def state_before(spark: SparkSession, state_dir: str, table: str, batch_id: int,
+                 order_ids: DataFrame) -> DataFrame:
+    """The current rows of ``order_ids`` in a feed as of the batch before ``batch_id``."""
     if batch_id == 0 or not _exists(spark, f"{state_dir}/{table}/changes"):
         return spark.createDataFrame([], schemas.schema_of(table))
-    return current_state(spark, state_dir, table, as_of=batch_id - 1)
-
-
-def _touched(state: DataFrame, keys: DataFrame) -> DataFrame:
-    return state.join(keys, "order_id", "left_semi")
+    return current_state(spark, state_dir, table, as_of=batch_id - 1, order_ids=order_ids)
 
 
 def order_contributions(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -60,8 +57,8 @@ def month_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
     orders_b = batch.filter(F.col("_feed") == "order_headers").select(
         *schemas.column_names("order_headers"))
     keys = lines_b.select("order_id").union(orders_b.select("order_id")).distinct()
-    old_lines = _touched(state_before(spark, state_dir, "order_details", batch_id), keys)
-    old_orders = _touched(state_before(spark, state_dir, "order_headers", batch_id), keys)
+    old_lines = state_before(spark, state_dir, "order_details", batch_id, keys)
+    old_orders = state_before(spark, state_dir, "order_headers", batch_id, keys)
     kept = [old_lines.persist(StorageLevel.MEMORY_AND_DISK),
             old_orders.persist(StorageLevel.MEMORY_AND_DISK)]
     new_lines = latest_per_key(old_lines.unionByName(lines_b), LINE_KEYS)
@@ -86,7 +83,7 @@ def status_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
     """Moves of orders between delivery-status counts made by one batch."""
     orders_b = batch.select(*schemas.column_names("order_headers"))
     keys = orders_b.select("order_id").distinct()
-    old_orders = _touched(state_before(spark, state_dir, "order_headers", batch_id), keys)
+    old_orders = state_before(spark, state_dir, "order_headers", batch_id, keys)
     kept = [old_orders.persist(StorageLevel.MEMORY_AND_DISK)]
     new_orders = latest_per_key(old_orders.unionByName(orders_b), ORDER_KEYS)
     old = old_orders.select(delivery_status().alias("status"),
