@@ -18,7 +18,8 @@ MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans
            "tradewise.plans.customers", "tradewise.plans.notebook",
            "tradewise.plans.cleaning", "tradewise.plans.quality",
            "tradewise.plans.shaping", "tradewise.plans.analytics", "tradewise.plans.territories",
-           "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs"]
+           "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs",
+           "tradewise.plans.relational"]
 SKIP = {"CURRENT_STATE_SQL"}
 
 

@@ -20,7 +20,7 @@ from conftest import data_root
 
 MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans.logistics",
            "tradewise.plans.customers", "tradewise.plans.notebook", "tradewise.plans.shaping",
-           "tradewise.plans.analytics"]
+           "tradewise.plans.analytics", "tradewise.plans.relational"]
 WRITES = {"employee_hierarchy_sales"}
 
 
