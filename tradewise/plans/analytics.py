@@ -106,11 +106,12 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.percentile_approx("recency_days", [0.25, 0.5, 0.75]).alias("r"),
         F.percentile_approx("orders", [0.25, 0.5, 0.75]).alias("f"),
         F.percentile_approx("net_sales", [0.25, 0.5, 0.75]).alias("m"))).scalar()
-    scored = buyers.select(
+    # One reference to the cut points, so they are computed once.
+    scored = buyers.withColumn("_cuts", cuts).select(
         "customer_id", "orders", "net_sales", "last_order_date", "recency_days",
-        _score("recency_days", cuts["r"], higher_is_better=False).alias("r_score"),
-        _score("orders", cuts["f"]).alias("f_score"),
-        _score("net_sales", cuts["m"]).alias("m_score"))
+        _score("recency_days", F.col("_cuts.r"), higher_is_better=False).alias("r_score"),
+        _score("orders", F.col("_cuts.f")).alias("f_score"),
+        _score("net_sales", F.col("_cuts.m")).alias("m_score"))
     out = c.join(scored, "customer_id", "left")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (F.when(F.col("orders").isNull(), "prospect")
