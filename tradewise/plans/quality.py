@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise import schemas
-from tradewise.operators.current import current_lines, current_orders
+from tradewise.plans import common as C
 from tradewise.session import ensure_checkpoint_dir, work_dir
 from tradewise.sources.sinks import write_table
 from tradewise.sources.tables import Tables
@@ -80,7 +80,7 @@ def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
 
 def tag_lines(t: Tables) -> DataFrame:
     """Current lines with ``reason``: the first validity rule they fail, or null."""
-    lines = current_lines(t.order_details)
+    lines = C.lines(t)
     tagged = (lines.join(_known(t.order_headers, "order_id", "_order"), "order_id", "left")
               .join(_known(t.products, "product_id", "_product"), "product_id", "left"))
     reason = _first_failure([
@@ -96,7 +96,7 @@ def tag_lines(t: Tables) -> DataFrame:
 
 def tag_orders(t: Tables) -> DataFrame:
     """Current orders with ``reason``: the first validity rule they fail, or null."""
-    o = current_orders(t.order_headers)
+    o = C.orders(t)
     c = _known(t.customers, "customer_id", "_customer")
     e = _known(t.employees, "employee_id", "_employee")
     s = _known(t.shippers.withColumnRenamed("shipper_id", "ship_via"), "ship_via", "_shipper")

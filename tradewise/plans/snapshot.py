@@ -145,7 +145,6 @@ def export_reports_for_bi(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or work_dir(spark, "bi_export")
     snapshot = f"{out}/snapshot"
     load_typed_snapshot(spark, base_dir, snapshot, parallel)
-    build_clean_snapshot(spark, snapshot, f"{out}/clean", parallel)
 
     def export(report):
         def run():
@@ -157,6 +156,9 @@ def export_reports_for_bi(spark: SparkSession, base_dir: str, out_dir: str | Non
                     .schema(as_text).csv(path))
             return _count(back, report_name=name)
         return run
+    # The feeds are merged once: cleaning and every report read the same
+    # persisted current state of the snapshot.
     with shared_feed_state(spark, snapshot):
+        build_clean_snapshot(spark, snapshot, f"{out}/clean", parallel)
         counts = _run_all([export(r) for r in reports or BI_REPORTS], parallel)
     return _union(counts).select("report_name", F.col("n").alias("rows_written"))
