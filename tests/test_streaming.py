@@ -143,3 +143,27 @@ def test_aggregates_read_bucketed_bases(spark, sf_dir, tmp_dir):
     some = full.select("order_id").distinct().where(F.col("order_id") % 7 == 3)
     _same(current_state(spark, state, "order_details", order_ids=some),
           full.join(some, "order_id", "left_semi"))
+
+
+def test_aggregates_replay_an_uncommitted_batch(spark, sf_dir, tmp_dir):
+    lines = _split_feed(sf_dir, "order_details", f"{tmp_dir}/l", 4)
+    heads = _split_feed(sf_dir, "order_headers", f"{tmp_dir}/h", 4)
+    live = f"{tmp_dir}/live"
+    _stage(lines[:2], f"{live}/order_details.parquet")
+    _stage(heads[:2], f"{live}/order_headers.parquet")
+    runs = {"monthly": (jobs.stream_sales_by_month, f"{tmp_dir}/sm", f"{tmp_dir}/cm"),
+            "status": (jobs.stream_delivery_status, f"{tmp_dir}/ss", f"{tmp_dir}/cs")}
+    for job, state, ckpt in runs.values():
+        job(spark, live, state, ckpt, max_files_per_trigger=1, compact_every=2)
+        # The process stops after batch 1 wrote its tables but before its commit.
+        for name in ("1", ".1.crc"):
+            if os.path.exists(f"{ckpt}/commits/{name}"):
+                os.remove(f"{ckpt}/commits/{name}")
+    _stage(lines[2:], f"{live}/order_details.parquet")
+    _stage(heads[2:], f"{live}/order_headers.parquet")
+    job, state, ckpt = runs["monthly"]
+    got = job(spark, live, state, ckpt, max_files_per_trigger=1, compact_every=2)
+    _same(got, sales.sales_by_month(spark, sf_dir).drop("quarter"))
+    job, state, ckpt = runs["status"]
+    got = job(spark, live, state, ckpt, max_files_per_trigger=1, compact_every=2)
+    _same(got, logistics.logistics_delivery_status(spark, sf_dir))
