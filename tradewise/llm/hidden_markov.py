@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tradewise.llm.texts import fold, read_table, stored
 
 STATES = 8
-ROUNDS = 8
 SEED = 7
+# Training ends when a round raises the log-likelihood by less than this share.
+LEAST_GAIN = 2e-3
 # Frequent words make up at least this share of all tokens each, so there are at
 # most 1 / FREQUENT of them.
 FREQUENT = 5e-6
@@ -37,6 +38,8 @@ END = b""
 # Training cuts the texts into sequences of this many tokens.
 SEQUENCE = 64
 BLOCK = 2048
+# Texts that are scored together; bounds the memory of a task.
+TEXTS = 2000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -67,13 +70,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """What every task may know of the vocabulary: totals, and the frequent words.
 
-    ``frequent`` gives a word's count and, for the commonest, its own class.
-    ``class_total`` is the denominator of a word's share of its class.
+    ``index`` numbers the frequent words; ``counts`` and ``own`` hold their counts and
+    classes, and one more entry for all other words. ``class_total`` is the
+    denominator of a word's share of its class.
     """
 
     total: int
     distinct: int
-    frequent: dict[bytes, tuple[int, int]]
+    index: dict[bytes, int]
+    counts: np.ndarray
+    own: np.ndarray
     class_total: np.ndarray
 
     @classmethod
@@ -81,23 +87,27 @@ class Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         rows = counts.where(F.col("n") >= FREQUENT * total).select("word", "ending", "n").collect()
         rows.sort(key=lambda r: (-r["n"], bytes(r["word"])))
-        frequent, own, own_distinct = {}, np.zeros(ENDINGS), np.zeros(ENDINGS)
+        number, endings = np.zeros(len(rows) + 1), np.zeros(len(rows) + 1, dtype=np.int64)
         for rank, r in enumerate(rows):
-            alone = rank < OWN_CLASSES
-            frequent[bytes(r["word"])] = (r["n"], rank if alone else OWN_CLASSES + r["ending"])
-            if alone:
-                own[r["ending"]] += r["n"]
-                own_distinct[r["ending"]] += 1
+            number[rank], endings[rank] = r["n"], r["ending"]
+        own = OWN_CLASSES + endings
+        alone = slice(0, min(OWN_CLASSES, len(rows)))
+        own[alone] = np.arange(alone.stop)
         shared = np.full(CLASSES + 1, 0.5)
         for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-            e = r["ending"]
-            shared[OWN_CLASSES + e] += r["n"] - own[e] + 0.5 * (r["words"] - own_distinct[e])
-        return cls(total, distinct, frequent, shared)
-
-    def classes(self, words: list[bytes]) -> np.ndarray:
-        known = self.frequent
-        return np.array([known[w][1] if w in known else OWN_CLASSES + ending(w) for w in words],
-                        dtype=np.int16)
+            shared[OWN_CLASSES + r["ending"]] += r["n"] + 0.5 * r["words"]
+        np.subtract.at(shared, OWN_CLASSES + endings[alone], number[alone] + 0.5)
+        return cls(total, distinct, {bytes(r["word"]): i for i, r in enumerate(rows)}, number,
+                   own.astype(np.int16), shared)
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The numbers of the frequent words, the classes of all words, and the other words."""
+        number = self.index.get
+        found = np.array([number(w, -1) for w in words])
+        classes, rare = self.own[found], np.flatnonzero(found < 0)
+        others = [words[i] for i in rare.tolist()]
+        classes[rare] = [OWN_CLASSES + ending(w) for w in others]
+        return found[found >= 0], classes, others
 
     @property
     def base_total(self) -> float:
@@ -147,8 +157,8 @@ class Model:
         out[order] = logs
         return out
 
-    def expected(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of a block of padded sequences: starts, moves and emissions."""
+    def expected(self, block: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Baum-Welch counts of padded sequences: starts, moves, emissions; and the log-likelihood."""
         seen = np.ascontiguousarray(block.T)
         steps, width = seen.shape
         chance = self.emits[seen]
@@ -167,7 +177,7 @@ class Model:
         flat = seen.ravel()
         emits = np.stack([np.bincount(flat, alpha[:, :, s].ravel(), CLASSES + 1)[:CLASSES]
                           for s in range(STATES)], axis=1)
-        return alpha[0].sum(axis=0), moves * self.moves, emits
+        return alpha[0].sum(axis=0), moves * self.moves, emits, np.log(scale).sum()
 
 
 def training_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -178,7 +188,7 @@ def training_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             blocks = []
             for text in batch.column(0):
-                classes = shared.value.classes(tokens(text.as_py()))
+                _, classes, _ = shared.value.look_up(tokens(text.as_py()))
                 blocks.append(np.pad(classes, (0, -len(classes) % SEQUENCE), constant_values=PAD))
             flat = np.concatenate(blocks) if blocks else np.empty(0, np.int16)
             size = BLOCK * SEQUENCE
@@ -189,24 +199,27 @@ def training_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("text").mapInArrow(cut, "classes binary")
 
 
-def retrained(sequences: DataFrame, model: Model) -> Model:
-    """One Baum-Welch round: tasks add up expected counts, Spark adds up those of the tasks."""
-    sizes = (STATES, STATES * STATES, STATES * CLASSES)
+def retrained(sequences: DataFrame, model: Model) -> tuple[Model, float]:
+    """One Baum-Welch round: tasks add up expected counts, Spark adds up those of the tasks.
+
+    Returns the new model and the log-likelihood under the old one.
+    """
+    sizes = (STATES, STATES * STATES, STATES * CLASSES, 1)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(sum(sizes))
         for batch in batches:
             for row in batch.column(0):
                 block = np.frombuffer(row.as_py(), dtype=np.int16).reshape(-1, SEQUENCE)
-                total += np.concatenate([c.ravel() for c in model.expected(block)])
+                total += np.concatenate([np.ravel(c) for c in model.expected(block)])
         places = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], ["place", "n"])
 
     sums = sequences.mapInArrow(expect, "place long, n double").groupBy("place").agg(F.sum("n").alias("n"))
     found, total = sums.toPandas(), np.zeros(sum(sizes))
     total[found["place"].to_numpy()] = found["n"].to_numpy()
-    start, moves, emits = np.split(total, np.cumsum(sizes)[:-1])
-    return Model.of_counts(start, moves.reshape(STATES, STATES), emits.reshape(CLASSES, STATES))
+    start, moves, emits, log = np.split(total, np.cumsum(sizes)[:-1])
+    return Model.of_counts(start, moves.reshape(STATES, STATES), emits.reshape(CLASSES, STATES)), float(log[0])
 
 
 def train(docs: DataFrame) -> tuple[DataFrame, Vocabulary, Model]:
@@ -218,12 +231,11 @@ def train(docs: DataFrame) -> tuple[DataFrame, Vocabulary, Model]:
     counts = stored(word_counts(docs), "word-counts")
     vocabulary = Vocabulary.of(counts)
     sequences = stored(training_sequences(docs, vocabulary), "word-classes")
-    class_counts = np.zeros(CLASSES)
-    for n, own in vocabulary.frequent.values():
-        class_counts[own] += n
-    model = Model.first(class_counts)
-    for _ in range(ROUNDS):
-        model = retrained(sequences, model)
+    model = Model.first(np.bincount(vocabulary.own, vocabulary.counts, CLASSES))
+    before, gain = -np.inf, np.inf
+    while gain > LEAST_GAIN:
+        model, log = retrained(sequences, model)
+        gain, before = (log - before) / max(abs(log), 1.0), log
     return counts, vocabulary, model
 
 
@@ -237,23 +249,18 @@ def partial_scores(docs: DataFrame, vocabulary: Vocabulary, model: Model) -> Dat
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, fitted = shared.value
-        frequent, base, totals = known.frequent, known.base_total, known.class_total
-        factors = {w: (np.log10((n + 0.5) / base),
-                       np.log10((n + 0.5) / totals[c]) if c >= OWN_CLASSES else 0.0)
-                   for w, (n, c) in frequent.items()}
+        base = np.log10((known.counts + 0.5) / known.base_total)
+        own = np.where(known.own < OWN_CLASSES, 0, np.log10((known.counts + 0.5) / known.class_total[known.own]))
         kind = pa.list_(pa.struct([("word", pa.binary()), ("ending", pa.int32()), ("times", pa.int32())]))
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             rows, sequences = [], []
             for text in batch.column(1):
                 words = tokens(text.as_py())
-                sequences.append(known.classes(words))
-                found = [factors[w] for w in words if w in factors]
-                rare = Counter(w for w in words if w not in factors)
-                first, second = np.array(found).reshape(-1, 2).sum(axis=0)
-                rows.append((len(words), len(found), first, second,
-                             [{"word": w, "ending": ending(w), "times": n} for w, n in rare.items()]))
-            if not rows:
-                continue
+                found, classes, others = known.look_up(words)
+                sequences.append(classes)
+                rare = Counter(others)
+                rows.append((len(words), len(found), base[found].sum(), own[found].sum(),
+                             [(w, ending(w), n) for w, n in rare.items()]))
             n, hits, first, second, rare = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(hits), pa.array(first),
