@@ -96,6 +96,20 @@ def suffix_tuples(rows: DataFrame) -> DataFrame:
         sample, "row long, first int, last int, core long, span long")
 
 
+def sampled_cores(rows: DataFrame) -> DataFrame:
+    """(core, n) of the sampled suffixes, added up per batch of texts."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            texts = ((text.as_py() or "").encode() for text in batch.column(0))
+            cores = [sampled(data, powers)[2] for data in texts if len(data) >= WIDTH]
+            if cores:
+                core, n = np.unique(np.concatenate(cores), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(n)], ["core", "n"])
+
+    return rows.select("text").mapInArrow(sample, "core long, n long")
+
+
 def window_hashes(text: str, spans: list[dict]) -> list[dict]:
     """A hash for each window of the given spans of a text."""
     data = (text or "").encode()
@@ -109,7 +123,7 @@ def split_windows(rows: DataFrame, unclear: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, spans in zip(*(c for c in batch.columns)):
+            for row, text, spans in zip(*batch.columns[:3]):
                 found = window_hashes(text.as_py(), spans.as_py())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row.as_py()] * len(found), pa.int64()),
@@ -117,24 +131,28 @@ def split_windows(rows: DataFrame, unclear: DataFrame) -> DataFrame:
                        (("core", pa.int64()), ("first", pa.int32()), ("hash", pa.int64())))],
                     ["row", "core", "first", "hash"])
 
-    return rows.join(listed, "row").select("row", "text", "spans").mapInArrow(
+    # All columns of the texts stay, so that this join and the last one share a shuffle.
+    return rows.join(listed, "row").select("row", "text", "spans", "doc_id").mapInArrow(
         split, "row long, core long, first int, hash long")
 
 
 def repeated_windows(rows: DataFrame) -> DataFrame:
     """(row, first, last): runs of windows that also start somewhere else."""
-    same_core, same_span = Window.partitionBy("core"), Window.partitionBy("core", "span")
-    tuples = (suffix_tuples(rows)
-              .withColumn("copies", F.count("*").over(same_span))
-              .withColumn("place", F.row_number().over(same_span.orderBy("row", "first")))
-              .withColumn("several", F.min("span").over(same_core) != F.max("span").over(same_core))
-              .where("copies > 1 or several"))
-    tuples = stored(tuples, "repeated-suffixes")
-    # One copy of each span is enough to compare the other spans with.
-    single = split_windows(rows, tuples.where("several and place = 1"))
-    twice = single.withColumn("copies", F.count("*").over(Window.partitionBy("core", "hash")))
-    return tuples.where("copies > 1").select("row", "first", "last").unionByName(
-        twice.where("copies > 1").select("row", "first", F.col("first").alias("last")))
+    # Copies add up before they move. The stored counts let the join split a frequent core.
+    cores = stored(sampled_cores(rows).groupBy("core").agg(F.sum("n").alias("n")).where("n > 1")
+                   .select("core"), "repeated-cores")
+    tuples = stored(suffix_tuples(rows).join(cores, "core"), "repeated-suffixes")
+    spans = stored(tuples.groupBy("core", "span").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("one")), "suffix-spans")
+    # Only a span without copies is in question. It is compared with one copy of each other span.
+    several = (spans.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
+               .where("n > 1 and fewest = 1"))
+    unclear = spans.join(several, "core", "left_semi").select("core", "one.*")
+    windows = split_windows(rows, unclear).withColumn(
+        "copies", F.count("*").over(Window.partitionBy("core", "hash")))
+    whole = tuples.join(spans.where("copies > 1"), ["core", "span"], "left_semi")
+    return whole.select("row", "first", "last").unionByName(
+        windows.where("copies > 1").select("row", "first", F.col("first").alias("last")))
 
 
 def removed_runs(length: int, windows: list[dict]) -> list[tuple[int, int]]:
