@@ -71,13 +71,14 @@ class Templates:
         return tokens, mixed.view(np.int64)
 
 
-def slots(tokens: list[str], start: int) -> list[str]:
-    """What fills the placeholders of one window, in order."""
-    return [t for t in tokens[start:start + WINDOW] if placeholder(t)]
+def slots(tokens: list[str], start: int) -> tuple[list[int], list[str]]:
+    """The placeholders of one window: their places in the text and what fills them."""
+    places = [i for i in range(start, start + WINDOW) if placeholder(tokens[i])]
+    return places, [tokens[i] for i in places]
 
 
 def template_windows(texts: DataFrame, id_col: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, position, window, fillers, windows in the text); only ``wanted`` windows, if given."""
+    """(id, position, window, places, fillers, windows in the text); only ``wanted`` ones, if given."""
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(np.sort(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,24 +92,26 @@ def template_windows(texts: DataFrame, id_col: str, wanted: np.ndarray | None =
                     known = shared.value
                     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                     places = np.flatnonzero(known[at] == hashes).tolist()
-                rows += [(i, p, hashes[p], slots(tokens, p), len(hashes)) for p in places]
+                rows += [(i, p, hashes[p], *slots(tokens, p), len(hashes)) for p in places]
             if rows:
                 row, *columns = zip(*rows)
-                types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64()]
+                types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), *map(pa.array, columns, types)],
-                    [id_col, "position", "window", "fillers", "windows"])
+                    [id_col, "position", "window", "places", "fillers", "windows"])
 
     key = texts.schema[id_col].dataType.simpleString()
     return texts.select(id_col, "text").where(F.col(id_col).isNotNull()).mapInArrow(
-        cut, f"`{id_col}` {key}, position long, window long, fillers array<string>, windows long")
+        cut, f"`{id_col}` {key}, position long, window long, places array<long>, "
+             "fillers array<string>, windows long")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, changed): documents that hold a benchmark item.
 
-    ``share`` of the item's windows are in the document with consistent slots, 0.8
-    or more; ``changed`` says that some slot is filled differently. Items and texts
+    ``share`` of the item's windows are in the document, 0.8 or more. As many of its
+    slots have to be consistent: what the item names twice is one thing in the text
+    too. ``changed`` says that it is another thing than in the item. Items and texts
     of fewer than five tokens, nulls among them, match nothing. Rows without an id
     are left out, and rows that share an id count as one text.
     """
@@ -129,19 +132,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     pair = ["doc_id", "item_id"]
     matched = stored(found.distinct().join(items, "window"), "template-matches")
-    enough = F.countDistinct("position") >= SHARE * F.first("windows")
-    likely = matched.join(matched.groupBy(pair).agg(enough.alias("enough")).where("enough").drop("enough"), pair)
-    meanings = (likely.select(*pair, F.explode(F.arrays_zip("asked", "fillers")).alias("slot"))
-                .groupBy(*pair, "slot.asked", "slot.fillers").count()
-                .groupBy(*pair, "asked").agg(F.max_by("fillers", F.struct("count", "fillers")).alias("meant"))
-                .groupBy(pair).agg(F.map_from_entries(F.collect_list(F.struct("asked", "meant"))).alias("meaning")))
-    consistent = F.forall(F.arrays_zip("asked", "fillers"),
-                          lambda s: F.col("meaning")[s["asked"]] == s["fillers"])
-    same = F.forall(F.arrays_zip("asked", "fillers"), lambda s: s["asked"] == s["fillers"])
-    return (likely.join(meanings, pair, "left").where(consistent).groupBy(pair)
-            .agg((F.countDistinct("position") / F.first("windows")).alias("share"),
-                 (~F.every(same)).alias("changed"))
-            .where(F.col("share") >= SHARE))
+    covered = matched.groupBy(pair).agg(
+        (F.countDistinct("position") / F.first("windows")).alias("share")).where(F.col("share") >= SHARE)
+    filled = (matched.join(covered, pair, "left_semi")
+              .select(*pair, F.explode(F.arrays_zip("places", "asked", "fillers")).alias("slot"))
+              .select(*pair, "slot.*").distinct())
+    # What most places of a thing in the item stand for in the text; itself, if that is as likely.
+    votes = filled.groupBy(*pair, "asked", "fillers").count()
+    meant = votes.groupBy(*pair, "asked").agg(F.max_by("fillers", F.struct(
+        "count", F.col("fillers") == F.col("asked"), "fillers")).alias("meant"))
+    agreed = F.countDistinct(F.when(F.col("fillers") == F.col("meant"), F.col("places")))
+    consistent = filled.join(meant, [*pair, "asked"]).groupBy(pair).agg(
+        (agreed / F.countDistinct("places")).alias("agreed"),
+        F.bool_or(F.col("meant") != F.col("asked")).alias("changed"))
+    return (covered.join(consistent, pair, "left").where(F.coalesce("agreed", F.lit(1.0)) >= SHARE)
+            .select(*pair, "share", F.coalesce("changed", F.lit(False)).alias("changed")))
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
