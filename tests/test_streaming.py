@@ -167,3 +167,38 @@ def test_aggregates_replay_an_uncommitted_batch(spark, sf_dir, tmp_dir):
     job, state, ckpt = runs["status"]
     got = job(spark, live, state, ckpt, max_files_per_trigger=1, compact_every=2)
     _same(got, logistics.logistics_delivery_status(spark, sf_dir))
+
+
+def test_a_file_with_an_old_date_is_read_after_a_restart(spark, tmp_dir):
+    # Files copied with their dates kept can be months older than those already read.
+    from builders import TS, line, order
+    base, feeds_dir = f"{tmp_dir}/base", f"{tmp_dir}/feeds"
+    day = 24 * 3600
+
+    def arrive(name, age_days, order_id):
+        rows = write_tables(spark, f"{tmp_dir}/{name}",
+                            order_details=[line(order_id, 1, 10.0, 1, received_at=TS(2024, 1, 1))],
+                            order_headers=[order(order_id, freight=1.0)])
+        for table in ("order_details", "order_headers"):
+            os.makedirs(f"{feeds_dir}/{table}.parquet", exist_ok=True)
+            target = f"{feeds_dir}/{table}.parquet/{name}.parquet"
+            os.link(f"{rows}/{table}.parquet", target)
+            then = os.path.getmtime(target) - age_days * day
+            os.utime(target, (then, then))
+
+    queries = {"orders": jobs.stream_order_state, "lines": jobs.stream_order_line_state,
+               "status": jobs.stream_delivery_status, "months": jobs.stream_sales_by_month}
+
+    def run():
+        return {name: [tuple(r) for r in query(spark, feeds_dir, f"{base}/{name}/state",
+                                               f"{base}/{name}/checkpoint").collect()]
+                for name, query in queries.items()}
+
+    arrive("first", 0, 1)
+    run()
+    arrive("old", 60, 2)
+    arrive("new", 0, 3)
+    got = run()
+    assert {r[0] for r in got["orders"]} == {r[0] for r in got["lines"]} == {1, 2, 3}
+    assert got["status"][0][0] == 3
+    assert sum(r[-1] for r in got["months"]) == 30.0

@@ -65,9 +65,10 @@ def feed_stream(spark: SparkSession, source: str, table: str,
     """A streaming DataFrame of ``table`` rows arriving as files under ``source``.
 
     ``source`` is normally a folder that receives new files; a single file is
-    streamed as its folder filtered to that file name.
+    streamed as its folder filtered to that file name.  Files count as new by name,
+    whatever their date: copy tools may keep dates that lie far back.
     """
-    reader = spark.readStream.schema(schemas.schema_of(table))
+    reader = spark.readStream.schema(schemas.schema_of(table)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, source):
@@ -149,12 +150,6 @@ def compact_state(spark: SparkSession, state_dir: str, table: str, batch_id: int
                 f"{state_dir}/{table}/base/batch_id={batch_id}", partition_by=["_bucket"])
 
 
-def compact(spark: SparkSession, state_dir: str, table: str, out_path: str) -> DataFrame:
-    """Fold a feed's change sets into one current table at ``out_path``."""
-    write_table(current_state(spark, state_dir, table), out_path)
-    return spark.read.parquet(out_path)
-
-
 def _due(batch_id: int, compact_every: int | None) -> bool:
     return bool(compact_every) and (batch_id + 1) % compact_every == 0
 

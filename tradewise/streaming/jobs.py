@@ -96,15 +96,6 @@ def stream_delivery_status(spark: SparkSession, base_dir: str, state_dir: str |
                       count("not_delivered").alias("not_delivered_count"))
 
 
-def monthly_net_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Net sales per (year, month) of the order date, lines summed per order first."""
-    per_order = lines.groupBy("order_id").agg(F.sum(M.net()).alias("net"))
-    o = orders.select("order_id", "order_date")
-    return (per_order.join(o, "order_id")
-            .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-            .agg(F.sum("net").alias("net_sales")))
-
-
 def stream_sales_by_month(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                           checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None,
