@@ -55,6 +55,11 @@ def test_schema_mismatch_is_an_error(spark, tmp_dir):
                    f"{base}/shippers.parquet")
     with pytest.raises(SchemaMismatch, match="missing column company_name"):
         snapshot.load_typed_snapshot(spark, base, f"{tmp_dir}/out")
+    pq.write_table(pa.table({"shipper_id": pa.array([1], pa.int64()), "company_name": pa.array(["x"]),
+                             "phone": pa.array([None], pa.string()), "fleet": pa.array([3])}),
+                   f"{base}/shippers.parquet")
+    with pytest.raises(SchemaMismatch, match="undeclared column fleet"):
+        snapshot.load_typed_snapshot(spark, base, f"{tmp_dir}/out")
 
 
 def test_clean_snapshot_accounts_for_every_row(spark, odd_dir, tmp_dir):
@@ -156,4 +161,14 @@ def test_seven_value_record_splits_correctly(spark, tmp_dir):
     base = write_tables(spark, tmp_dir, dump_lines=[dict(line_no=1, line=text)])
     row = dump.classify_lines(spark.read.parquet(f"{base}/dump_lines.parquet")).first()
     assert row.fields == ["7", "O'Hare, (Süd)", None, "NULL", "9.80000019", "\\x", ""]
-    assert row.problem == "unknown_table"
+    assert row.problem is None
+
+
+def test_records_of_any_table_count(spark, tmp_dir):
+    # Made-up records: a table without typed rows, numbers in every notation, a broken one.
+    lines = ["INSERT INTO region VALUES (1, 'East');", "INSERT INTO rates VALUES (1e3, -.5, +2.);",
+             "INSERT INTO region VALUES (1, 'East';"]
+    base = write_tables(spark, tmp_dir, dump_lines=[dict(line_no=i, line=x) for i, x in enumerate(lines)])
+    got = {r.line_no: (r.table_name, r.fields) for r in dump.ingest_sql_dump(
+        spark, base, f"{tmp_dir}/out").collect()}
+    assert got == {0: ("region", ["1", "East"]), 1: ("rates", ["1e3", "-.5", "+2."])}

@@ -22,13 +22,13 @@ from tradewise.sources.tables import Tables
 
 # One value of a record, and a full well-formed record (table name in group 1,
 # value list in group 2).
-VALUE = r"(?:NULL|-?\d++(?:\.\d++)?|'(?:[^']++|'')*+')"
+VALUE = r"(?:NULL|[-+]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][-+]?\d++)?|'(?:[^']++|'')*+')"
 RECORD = (r"^INSERT INTO (\w+) VALUES \((\s*+" + VALUE + r"(?:\s*+,\s*+" + VALUE
           + r")*+\s*+)\);$")
 # Splits a valid value list into its values (quoted literals or bare tokens).
 TOKEN = r"'(?:[^']++|'')*+'|[^,\s]++"
 
-# Number of values each known table takes.
+# Number of values of the tables that get typed rows; records of others may have any.
 ARITY = {"territories": 3, "employee_territories": 2}
 
 TERRITORIES = T.StructType([
@@ -51,7 +51,7 @@ def classify_lines(dump: DataFrame) -> DataFrame:
     """Every INSERT line with ``table_name``, ``fields`` and ``problem``.
 
     ``problem`` is null for a well-formed record, else ``malformed`` (not a
-    valid record), ``unknown_table`` or ``wrong_field_count``.
+    valid record) or ``wrong_field_count``.
     """
     inserts = dump.filter(F.col("line").startswith("INSERT INTO"))
     valid = F.col("line").rlike(RECORD)
@@ -60,8 +60,7 @@ def classify_lines(dump: DataFrame) -> DataFrame:
     raw = F.regexp_extract_all(values, F.lit(TOKEN), 0)
     arity = F.create_map(*[x for k, n in ARITY.items() for x in (F.lit(k), F.lit(n))])
     expected = arity[table]
-    problem = (F.when(~valid, "malformed").when(expected.isNull(), "unknown_table")
-               .when(F.size(raw) != expected, "wrong_field_count"))
+    problem = F.when(~valid, "malformed").when(F.size(raw) != expected, "wrong_field_count")
     return inserts.select(
         "line_no", F.when(valid, table).alias("table_name"),
         F.when(valid, F.transform(raw, _unquote)).alias("fields"),
@@ -113,7 +112,7 @@ def ingest_sql_dump(spark: SparkSession, base_dir: str,
 
 # DuckDB statement for the parsed records; RE2 has no possessive quantifiers
 # and needs none, since it never backtracks.
-_VALUE_RE2 = r"(?:NULL|-?\d+(?:\.\d+)?|'(?:[^']|'')*')"
+_VALUE_RE2 = r"(?:NULL|[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?|'(?:[^']|'')*')"
 _RECORD_RE2 = (r"^INSERT INTO (\w+) VALUES \((\s*" + _VALUE_RE2 + r"(?:\s*,\s*" + _VALUE_RE2
                + r")*\s*)\);$")
 _TOKEN_RE2 = r"'(?:[^']|'')*'|[^,\s]+"
@@ -133,5 +132,5 @@ SELECT line_no, table_name,
                                          THEN replace(v[2:-2], '''''', '''')
                                      ELSE v END) AS fields
 FROM r
-WHERE (table_name = 'territories' AND len(raw) = 3)
-   OR (table_name = 'employee_territories' AND len(raw) = 2)"""
+WHERE len(raw) = CASE table_name WHEN 'territories' THEN 3 WHEN 'employee_territories' THEN 2
+                 ELSE len(raw) END"""

@@ -2,8 +2,8 @@
 
 A table lives at ``<base_dir>/<name>.parquet`` (a file or a folder of part
 files).  Reads check the Parquet schema against the declaration and fail on a
-missing column or a type mismatch instead of casting silently; the check only
-reads file footers, so it costs nothing at scale.
+missing or undeclared column and on a type mismatch instead of casting or
+dropping silently; the check only reads file footers, so it costs nothing at scale.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ def table_path(base_dir: str, table: str) -> str:
 
 def check_schema(df: DataFrame, table: str) -> None:
     stored = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
+    undeclared = sorted(set(stored) - set(schemas.column_names(table)))
+    problems = [f"undeclared column {name}" for name in undeclared]
     for c in schemas.TABLE_COLUMNS[table]:
         if c.name not in stored:
             problems.append(f"missing column {c.name}")
@@ -36,10 +37,7 @@ def check_schema(df: DataFrame, table: str) -> None:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Read one table under its declared schema (columns in declared order).
-
-    Extra stored columns are projected away; the rows are read unchanged.
-    """
+    """Read one table under its declared schema (columns in declared order)."""
     df = spark.read.parquet(table_path(base_dir, table))
     check_schema(df, table)
     return df.select(*schemas.column_names(table))
