@@ -45,7 +45,7 @@ def line(order_id, product_id, unit_price, quantity, discount=0.0,
                 quantity=quantity, discount=discount, received_at=received_at)
 
 
-def order(order_id, customer_id="ALFKI", order_date=D(2024, 1, 10), received_at=TS(2024, 1, 1),
+def order(order_id, customer_id="QUVEX", order_date=D(2024, 1, 10), received_at=TS(2024, 1, 1),
           **kw) -> dict:
     return dict(order_id=order_id, customer_id=customer_id, order_date=order_date,
                 received_at=received_at, **kw)

@@ -30,8 +30,8 @@ def freight_case(spark, tmp_dir):
     return write_tables(
         spark, tmp_dir,
         order_details=[line(1, 10, 10.0, 2, 0.0), line(1, 20, 20.0, 4, 0.25)],
-        order_headers=[order(1, "ALFKI", freight=6.0, ship_via=1)],
-        customers=[dict(customer_id="ALFKI", company_name="Alfa", country="Germany")],
+        order_headers=[order(1, "QUVEX", freight=6.0, ship_via=1)],
+        customers=[dict(customer_id="QUVEX", company_name="Quvex Foods", country="Germany")],
         products=[dict(product_id=10, product_name="Oats", category_id=1, unit_price=10.0,
                        discontinued=0),
                   dict(product_id=20, product_name="Herring", category_id=2, unit_price=20.0,
@@ -96,8 +96,8 @@ def tie_case(spark, tmp_dir):
     return write_tables(
         spark, tmp_dir,
         order_details=[line(1, 10, 1.0, 5), line(1, 20, 1.0, 5)],
-        order_headers=[order(1, "ALFKI", ship_via=1)],
-        customers=[dict(customer_id="ALFKI", company_name="Alfa", country="Germany")],
+        order_headers=[order(1, "QUVEX", ship_via=1)],
+        customers=[dict(customer_id="QUVEX", company_name="Quvex Foods", country="Germany")],
         products=[dict(product_id=10, product_name="Oats", category_id=1, discontinued=0),
                   dict(product_id=20, product_name="Herring", category_id=2, discontinued=0)],
         categories=CATS, shippers=SHIPPERS)

@@ -53,7 +53,7 @@ def test_no_python_or_cartesian_nodes(spark, fn):
         assert bad not in plan
 
 
-def test_feeds_are_reduced_before_they_shuffle(spark):
+def test_each_feed_shuffles_once_before_the_join(spark):
     from tradewise.plans.sales import sales_by_month
     # Forbid broadcasts so the plan shows the large-table strategy.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -62,10 +62,8 @@ def test_feeds_are_reduced_before_they_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     args = [ln for ln in plan.splitlines() if ln.startswith("Arguments: ")]
-    limits = [ln for ln in args if "row_number(), 1, " in ln]
-    # Both feeds: a partial group limit before the shuffle, a final one after.
-    assert sum(ln.endswith("Partial") for ln in limits) == 2
-    assert sum(ln.endswith("Final") for ln in limits) == 2
-    assert "partial_sum" in plan
+    # Orders are cut to one version per map task first; lines go straight to their order.
+    assert sum("row_number(), 1, " in ln and ln.endswith("Partial") for ln in args) == 1
+    assert sum("hashpartitioning(order_id" in ln for ln in args) == 2
     assert "SortMergeJoin" in plan
     assert "ReadSchema: struct<order_id:bigint,order_date:date,received_at:timestamp_ntz>" in plan

@@ -13,18 +13,18 @@ from tradewise.plans.territories import employee_territory_coverage
 
 DUMP = [
     "-- territories",
-    "INSERT INTO territories VALUES ('01581', 'Westboro', 1);",
-    "INSERT INTO territories VALUES ('01730', 'Bedford, MA', 1);",
-    "INSERT INTO territories VALUES ('02116', 'Boston', 2);",
-    "INSERT INTO territories VALUES ('02139', 'Cambridge', NULL);",
-    "INSERT INTO employee_territories VALUES (1, '01581');",
-    "INSERT INTO employee_territories VALUES (1, '01581');",
-    "INSERT INTO employee_territories VALUES (1, '01730');",
-    "INSERT INTO employee_territories VALUES (1, '02116');",
-    "INSERT INTO employee_territories VALUES (2, '02139');",
-    "INSERT INTO employee_territories VALUES (2, '99999');",
-    "INSERT INTO employee_territories VALUES (7, '01581');",
-    "INSERT INTO employee_territories VALUES (2, '01730'",
+    "INSERT INTO territories VALUES ('T-10', 'Harrowgate', 1);",
+    "INSERT INTO territories VALUES ('T-20', 'Millbrook, East', 1);",
+    "INSERT INTO territories VALUES ('T-30', 'Saltmere', 2);",
+    "INSERT INTO territories VALUES ('T-40', 'Ostwick', NULL);",
+    "INSERT INTO employee_territories VALUES (1, 'T-10');",
+    "INSERT INTO employee_territories VALUES (1, 'T-10');",
+    "INSERT INTO employee_territories VALUES (1, 'T-20');",
+    "INSERT INTO employee_territories VALUES (1, 'T-30');",
+    "INSERT INTO employee_territories VALUES (2, 'T-40');",
+    "INSERT INTO employee_territories VALUES (2, 'T-99');",
+    "INSERT INTO employee_territories VALUES (7, 'T-10');",
+    "INSERT INTO employee_territories VALUES (2, 'T-20'",
 ]
 
 

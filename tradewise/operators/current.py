@@ -8,10 +8,10 @@ sides of the window's own shuffle: every map task first keeps one row per key
 of its input, so a key with millions of copies or versions sends at most one
 row per map task across the network, and the reducer never sees the pile.
 
-The window therefore shuffles on the full key.  A report that joins current
-lines to orders at line level shuffles the (already reduced) lines once more
-on ``order_id``; most reports sum lines per order first, which Spark combines
-map-side before that shuffle.
+Lines are the exception: they are dealt out by ``order_id`` alone before the
+window.  All versions of a line then still meet, and the same shuffle serves
+the sums per order and the join to the orders.  It moves the superseded rows
+too, a few percent of the feed, but saves moving all lines a second time.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
 
 def current_lines(order_details: DataFrame) -> DataFrame:
     """Latest version of every (order_id, product_id)."""
-    return latest_per_key(order_details, LINE_KEYS)
+    return latest_per_key(order_details.repartition("order_id"), LINE_KEYS)
 
 
 def current_orders(order_headers: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Building blocks shared by the report plans.
 
 The one large join in the workload is order lines to orders.  Where a report
-needs no product column, lines are first summed per ``order_id`` (combined
-map-side, so the join shuffles one row per order per map task, not the
-lines); the orders side is already hash-partitioned on ``order_id`` by the
-current-state operator, so only the line side moves.  Aggregations on skewed
+needs no product column, lines are first summed per ``order_id``.  The
+current-state operator has dealt out both feeds by ``order_id`` already, so
+neither the sums nor the join move the lines again.  Aggregations on skewed
 keys (a hot product, a hot customer) run before any join on that key, so
 Spark's partial aggregation collapses the hot key on the map side and the
 join then sees one row per key.

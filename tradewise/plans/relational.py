@@ -42,12 +42,13 @@ def project_products(spark: SparkSession, base_dir: str) -> DataFrame:
         "category_id")
 
 
-def discounted_bulk_lines(spark: SparkSession, base_dir: str, min_quantity: int = 10
-                          ) -> DataFrame:
-    """Current lines with a discount and at least ``min_quantity`` units; nulls drop out."""
-    return (C.lines(Tables(spark, base_dir))
-            .filter((F.col("discount") > 0) & (F.col("quantity") >= min_quantity))
-            .select("order_id", "product_id", "quantity", "discount"))
+def late_costly_orders(spark: SparkSession, base_dir: str, min_freight: float = 50
+                       ) -> DataFrame:
+    """Current orders shipped late at ``min_freight`` or more; unknown dates and freight drop out."""
+    return (C.orders(Tables(spark, base_dir))
+            .filter((F.col("shipped_date") > F.col("required_date"))
+                    & (F.col("freight") >= min_freight))
+            .select("order_id", "shipped_date", "required_date", "freight"))
 
 
 def unshipped_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,12 +63,13 @@ def first_quarter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter(F.month("order_date").isin(1, 2, 3)).select("order_id", "order_date"))
 
 
-def line_flag_logic(spark: SparkSession, base_dir: str, bulk: int = 20) -> DataFrame:
-    """Per current line, ``discounted AND bulk`` and ``discounted OR bulk``, null-aware."""
-    discounted, is_bulk = F.col("discount") > 0, F.col("quantity") > bulk
-    return C.lines(Tables(spark, base_dir)).select(
-        "order_id", "product_id", (discounted & is_bulk).alias("discounted_bulk"),
-        (discounted | is_bulk).alias("discounted_or_bulk"))
+def order_flag_logic(spark: SparkSession, base_dir: str, costly: float = 50) -> DataFrame:
+    """Per current order, ``late AND costly`` and ``late OR costly``; either can be unknown."""
+    late = F.col("shipped_date") > F.col("required_date")
+    is_costly = F.col("freight") > costly
+    return C.orders(Tables(spark, base_dir)).select(
+        "order_id", (late & is_costly).alias("late_and_costly"),
+        (late | is_costly).alias("late_or_costly"))
 
 
 def freight_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,13 +117,15 @@ def products_with_units_sold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def discounted_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per product, its discounted current lines; the discount test sits in the join."""
+    """Per product, its discounted current lines, 0 if none.
+
+    Lines are counted before the join, so a product on many lines is one row in it.
+    """
     t = Tables(spark, base_dir)
-    p = t.products.select("product_id", "product_name").alias("p")
-    cl = C.lines(t).select("order_id", "product_id", "discount").alias("l")
-    on = (F.col("p.product_id") == F.col("l.product_id")) & (F.col("l.discount") > 0)
-    return (p.join(cl, on, "left").groupBy("p.product_id", "p.product_name")
-            .agg(F.count("l.order_id").alias("discounted_lines")))
+    counted = (C.lines(t).filter(F.col("discount") > 0).groupBy("product_id")
+               .agg(F.count(F.lit(1)).alias("n")))
+    return t.products.join(counted, "product_id", "left").select(
+        "product_id", "product_name", F.coalesce("n", F.lit(0)).alias("discounted_lines"))
 
 
 def category_unit_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,10 +155,10 @@ def line_totals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("quantity").alias("total_quantity"), F.sum(M.gross()).alias("total_sales"))
 
 
-def average_discount(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean discount of the current lines that have one."""
-    return C.lines(Tables(spark, base_dir)).agg(
-        F.avg(F.col("discount").cast("double")).alias("average_discount"))
+def average_freight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean freight of the current orders whose freight is known."""
+    return C.orders(Tables(spark, base_dir)).agg(
+        F.avg(F.col("freight").cast("double")).alias("average_freight"))
 
 
 def latest_order_date_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,8 +318,9 @@ by_month AS (
 PROJECT_PRODUCTS_SQL = """
 SELECT product_name AS product, unit_price AS price, category_id FROM products"""
 
-DISCOUNTED_BULK_LINES_SQL = f"""WITH {_CL}
-SELECT order_id, product_id, quantity, discount FROM cl WHERE discount > 0 AND quantity >= 10"""
+LATE_COSTLY_ORDERS_SQL = f"""WITH {_CO}
+SELECT order_id, shipped_date, required_date, freight FROM co
+WHERE shipped_date > required_date AND freight >= 50"""
 
 UNSHIPPED_ORDERS_SQL = f"""WITH {_CO}
 SELECT order_id, order_date, required_date FROM co WHERE shipped_date IS NULL"""
@@ -323,10 +328,10 @@ SELECT order_id, order_date, required_date FROM co WHERE shipped_date IS NULL"""
 FIRST_QUARTER_ORDERS_SQL = f"""WITH {_CO}
 SELECT order_id, order_date FROM co WHERE month(order_date) IN (1, 2, 3)"""
 
-LINE_FLAG_LOGIC_SQL = f"""WITH {_CL}
-SELECT order_id, product_id, (discount > 0) AND (quantity > 20) AS discounted_bulk,
-       (discount > 0) OR (quantity > 20) AS discounted_or_bulk
-FROM cl"""
+ORDER_FLAG_LOGIC_SQL = f"""WITH {_CO}
+SELECT order_id, (shipped_date > required_date) AND (freight > 50) AS late_and_costly,
+       (shipped_date > required_date) OR (freight > 50) AS late_or_costly
+FROM co"""
 
 FREIGHT_BANDS_SQL = f"""WITH {_CO}
 SELECT order_id, CASE WHEN freight > 100 THEN 'high' WHEN freight > 20 THEN 'medium'
@@ -374,8 +379,8 @@ LINE_TOTALS_SQL = f"""WITH {_CL}
 SELECT sum(quantity) AS total_quantity, sum(CAST(unit_price AS DOUBLE) * quantity) AS total_sales
 FROM cl"""
 
-AVERAGE_DISCOUNT_SQL = f"""WITH {_CL}
-SELECT avg(CAST(discount AS DOUBLE)) AS average_discount FROM cl"""
+AVERAGE_FREIGHT_SQL = f"""WITH {_CO}
+SELECT avg(CAST(freight AS DOUBLE)) AS average_freight FROM co"""
 
 LATEST_ORDER_DATE_PER_CUSTOMER_SQL = f"""WITH {_CO}
 SELECT customer_id, max(order_date) AS last_order_date FROM co GROUP BY 1"""

@@ -38,11 +38,11 @@ def shape_value_labels(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.format_number("total_sales", 2)).alias("label"))
     share = gross_country_share(spark, base_dir).select(
         F.lit("country").alias("report"), F.col("country").alias("item"),
-        F.concat(F.format_number("sales_percentage", 1), F.lit("%")).alias("label"))
+        F.format_string("%.1f%%", "sales_percentage").alias("label"))
     days = customer_delivery_extremes_split(spark, base_dir).select(
         F.lit("delivery").alias("report"),
         F.concat("customer_id", F.lit(":"), "speed_group").alias("item"),
-        F.format_number("average_delivery_time", 1).alias("label"))
+        F.format_string("%.1f", "average_delivery_time").alias("label"))
     return emp.unionByName(share).unionByName(days)
 
 
@@ -63,7 +63,7 @@ SELECT 'employee' AS report, CAST(employeeid AS VARCHAR) AS item,
            AS label
 FROM emp
 UNION ALL
-SELECT 'country', country, format('{:,.1f}', sales_percentage) || '%' FROM share
+SELECT 'country', country, format('{:.1f}', sales_percentage) || '%' FROM share
 UNION ALL
-SELECT 'delivery', customer_id || ':' || speed_group, format('{:,.1f}', average_delivery_time)
+SELECT 'delivery', customer_id || ':' || speed_group, format('{:.1f}', average_delivery_time)
 FROM days""")
