@@ -24,8 +24,8 @@ VOCABULARY = "word_bpe_49k.json"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+").findall
 WORD_END = "</w>"
-# Pieces remembered by a task; the memory is emptied when full.
-REMEMBERED = 300_000
+# Words and pieces remembered by a worker; the memory is emptied when full.
+REMEMBERED = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -49,21 +49,21 @@ class Codec:
         for rank, pair in enumerate(content["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
-        self.bytes = byte_symbols()
+        symbols = byte_symbols()
+        self.inner = [vocabulary[s] for s in symbols]
+        self.last = [vocabulary[s + WORD_END] for s in symbols]
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, piece: str) -> tuple[int, ...]:
         """The ids of one piece."""
-        symbols = [self.bytes[b] for b in piece.encode()]
-        symbols[-1] += WORD_END
-        ids = [self.ids[s] for s in symbols if s in self.ids]
-        end = len(ids)
+        data = piece.encode()
+        ids = [self.inner[b] for b in data]
+        ids[-1] = self.last[data[-1]]
+        end, merges = len(ids), self.merges
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        merges = self.merges
-        queue = [(*found, i, ids[i], ids[i + 1]) for i in range(end - 1)
-                 if (found := merges.get((ids[i], ids[i + 1])))]
-        queue = [(rank, i, left, right, made) for rank, made, i, left, right in queue]
+        queue = [(found[0], i, *pair, found[1]) for i, pair in enumerate(zip(ids, ids[1:]))
+                 if (found := merges.get(pair))]
         heapq.heapify(queue)
         while queue:
             _, i, left, right, made = heapq.heappop(queue)
@@ -79,14 +79,17 @@ class Codec:
             h = before[i]
             if h >= 0 and (found := merges.get((ids[h], made))):
                 heapq.heappush(queue, (found[0], h, ids[h], made, found[1]))
-        return tuple(i for i in ids if i >= 0)
-
-    def piece(self, piece: str) -> tuple[int, ...]:
-        if piece in self.known:
-            return self.known[piece]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        ids = self.known[piece] = self.merge(piece)
+        return tuple([i for i in ids if i >= 0])
+
+    def word(self, word: str) -> tuple[int, ...]:
+        """Encode what stands between two spaces, by its pieces, and remember it."""
+        known = self.known
+        if len(known) >= REMEMBERED:
+            known.clear()
+        pieces = PIECES(word)
+        ids = self.merge(word) if pieces == [word] else tuple(chain.from_iterable(
+            [known[p] if p in known else self.word(p) for p in pieces]))
+        known[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
@@ -102,7 +105,9 @@ class Codec:
             else:
                 # Final sigma is lower-cased like any other: the vocabulary knows no context.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                ids.extend(chain.from_iterable(map(self.piece, PIECES(plain))))
+                known = self.known
+                ids.extend(chain.from_iterable(
+                    [known[w] if w in known else self.word(w) for w in plain.split(" ")]))
         return ids
 
     def decode(self, ids: list[int]) -> str:

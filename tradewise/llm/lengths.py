@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewise.llm.bpe import codec, vocabulary_path
-from tradewise.llm.texts import map_texts, read_table
+from tradewise.llm.texts import map_texts, read_table, stored
 
 # Lengths that are summed together first, so that no task sees the whole histogram.
 BLOCK = 1024
@@ -71,4 +71,5 @@ def kept_at(totals: DataFrame, limit: int) -> DataFrame:
 def document_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Context totals of all documents under the published word vocabulary."""
     counted = with_token_counts(read_table(spark, base_dir, "documents").select("text"), vocabulary_path())
-    return context_totals(histogram(counted))
+    # The stored histogram is read several times, the texts once.
+    return context_totals(stored(histogram(counted), "length-histogram"))
