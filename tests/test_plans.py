@@ -17,11 +17,16 @@ import os
 import pytest
 
 from conftest import data_root
+from tradewise.plans import customers, notebook, products, relational
 
 MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans.logistics",
            "tradewise.plans.customers", "tradewise.plans.notebook", "tradewise.plans.shaping",
            "tradewise.plans.analytics", "tradewise.plans.relational"]
 WRITES = {"employee_hierarchy_sales"}
+# Reports that relate a part to the whole or look at the same lines twice.
+SHARES = [customers.customer_country_share, notebook.gross_country_share,
+          products.product_price_extremes_share, relational.category_unit_share,
+          customers.customer_favorite_products, notebook.gross_top_customer_favorites]
 
 
 def _reports():
@@ -67,3 +72,15 @@ def test_each_feed_shuffles_once_before_the_join(spark):
     assert sum("hashpartitioning(order_id" in ln for ln in args) == 2
     assert "SortMergeJoin" in plan
     assert "ReadSchema: struct<order_id:bigint,order_date:date,received_at:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("fn", SHARES)
+def test_order_lines_are_read_once(spark, fn):
+    # Without runtime replanning, the plan shows which shuffles are shared.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(fn(spark, os.path.join(data_root(), "sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [ln for ln in plan.splitlines() if ln.startswith("Location") and "order_details" in ln]
+    assert len(scans) == 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradewise.functions import measures as M
 from tradewise.operators.hierarchy import ancestor_pairs
 from tradewise.plans import common as C
+from tradewise.session import ensure_checkpoint_dir
 from tradewise.sources.tables import Tables
 
 
@@ -92,16 +93,20 @@ def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     >= 3), ``at_risk`` (recency <= 2 but frequency or spend >= 3), ``lost``
     (recency 1), ``new`` (recency 4, one order), ``promising`` (recency >= 3),
     else ``needs_attention``.
+
+    The sums per customer are checkpointed: the latest date, the quartiles and
+    the scores all read them, and the feeds merge once.
     """
     t = Tables(spark, base_dir)
     per_order = C.orders_with_totals(t, ["customer_id", "order_date"], "net")
     c = t.customers.select("customer_id", "company_name", "country")
-    per_customer = (per_order.groupBy("customer_id").agg(
+    ensure_checkpoint_dir(spark)
+    per_customer = per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net_sales"),
-        F.max("order_date").alias("last_order_date"))
-        .join(c.select("customer_id"), "customer_id", "left_semi"))
-    ref = per_order.agg(F.max("order_date")).scalar()
-    buyers = per_customer.withColumn("recency_days", F.datediff(ref, "last_order_date"))
+        F.max("order_date").alias("last_order_date")).checkpoint()
+    ref = per_customer.agg(F.max("last_order_date")).scalar()
+    buyers = (per_customer.join(c.select("customer_id"), "customer_id", "left_semi")
+              .withColumn("recency_days", F.datediff(ref, "last_order_date")))
     cuts = buyers.agg(F.struct(
         F.percentile_approx("recency_days", [0.25, 0.5, 0.75]).alias("r"),
         F.percentile_approx("orders", [0.25, 0.5, 0.75]).alias("f"),

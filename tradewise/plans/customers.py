@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewise.functions import measures as M
 from tradewise.operators.ranking import bottom_k, share_of, top_k
 from tradewise.plans import common as C
 from tradewise.plans.products import favorites_of_top_customers
-from tradewise.plans.sales import customer_totals, top_customers
+from tradewise.plans.sales import top_customers
 from tradewise.sources.tables import Tables
 
 
@@ -52,26 +52,31 @@ def country_share(spark: SparkSession, base_dir: str, measure: str = "net") -> D
     With ``measure="net"`` the report keeps the original mixed share (country
     gross over total net, which can sum past 100) and adds the consistent
     ``net_sales_percentage``; with ``"gross"`` both sides use gross.
+
+    Lines without a known order or customer count in the total only.  Left joins
+    keep them as one more group, so the total comes from the country rows.
     """
     t = Tables(spark, base_dir)
-    per_customer = customer_totals(t, *(["net", "gross"] if measure == "net" else ["gross"]))
-    aggs = [F.count(F.lit(1)).alias("customer_count")]
-    if measure == "net":
-        aggs += [F.sum("net").alias("net_sales"), F.sum("gross").alias("_gross")]
-    else:
-        aggs += [F.sum("gross").alias("total_sales")]
-    per_country = per_customer.groupBy("country").agg(*aggs)
-    joined = per_country.withColumn(
-        "_total", C.lines(t).agg(F.sum(M.measure(measure))).scalar())
+    measures = ["net", "gross"] if measure == "net" else ["gross"]
+    sums = [F.sum(m).alias(m) for m in measures]
+    per_customer = (C.order_totals(t, *measures)
+                    .join(C.orders(t).select("order_id", "customer_id"), "order_id", "left")
+                    .groupBy("customer_id").agg(*sums))
+    c = t.customers.select("customer_id", "country", F.lit(True).alias("_known"))
+    joined = (per_customer.join(c, "customer_id", "left").groupBy("_known", "country")
+              .agg(F.count(F.lit(1)).alias("customer_count"), *sums)
+              .withColumn("_total", F.sum(measure).over(Window.partitionBy()))
+              .filter("_known").withColumnRenamed("gross", "_gross"))
     if measure == "net":
+        joined = joined.withColumnRenamed("net", "net_sales")
         out = joined.select("country", "customer_count", "net_sales",
                             share_of(F.col("_gross"), F.col("_total")).alias("sales_percentage"),
                             share_of(F.col("net_sales"), F.col("_total"))
                             .alias("net_sales_percentage"))
         by = "net_sales"
     else:
-        out = joined.select("country", "customer_count", "total_sales",
-                            share_of(F.col("total_sales"), F.col("_total"))
+        out = joined.select("country", "customer_count", F.col("_gross").alias("total_sales"),
+                            share_of(F.col("_gross"), F.col("_total"))
                             .alias("sales_percentage"))
         by = "total_sales"
     return out.orderBy(F.col(by).desc_nulls_first(), F.col("country").asc_nulls_last())

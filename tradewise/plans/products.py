@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions import measures as M
-from tradewise.operators.ranking import (best_per_group, bottom_k, first_per_group,
-                                         share_of, top_k)
+from tradewise.operators.ranking import best_per_group, bottom_k, share_of, top_k
 from tradewise.plans import common as C
-from tradewise.plans.sales import top_customers
 from tradewise.sources.tables import Tables
 
 
@@ -66,18 +64,20 @@ def product_price_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_price_extremes_share(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k dearest and k cheapest sold products, with their share of all net sales.
 
-    The share's denominator is the net of every current line, joined or not;
-    it is a scalar subquery, computed once and inlined as a value.
+    The share's denominator is the net of every current line, joined or not.
+    Unknown products form one group, which sorts last and leaves after the limit,
+    so that both ends and the total read the same sums and the lines merge once.
     """
     t = Tables(spark, base_dir)
     per_product = C.product_totals(t, {"net": F.sum(M.net())})
-    named = per_product.join(C.products_named(t, "unit_price"), "product_id")
-    groups = (named.groupBy("product_name", "category_name", "unit_price")
+    p = C.products_named(t, "unit_price").withColumn("_known", F.lit(True))
+    groups = (per_product.join(p, "product_id", "left")
+              .groupBy("product_name", "category_name", "unit_price", "_known")
               .agg(F.sum("net").alias("per_product_net_sales")))
     ties = ["product_name", "category_name"]
-    both = top_k(groups, "unit_price", ties, k).unionByName(
-        bottom_k(groups, "unit_price", ties, k))
-    total = C.lines(t).agg(F.sum(M.net())).scalar()
+    both = top_k(groups, "unit_price", [*ties, "_known"], k).unionByName(
+        bottom_k(groups, "unit_price", [*ties, "_known"], k)).filter("_known")
+    total = groups.agg(F.sum("per_product_net_sales")).scalar()
     return (both
             .select("product_name", "category_name", "unit_price", "per_product_net_sales",
                     share_of(F.col("per_product_net_sales"), total)
@@ -168,19 +168,22 @@ def product_best_category_by_month(spark: SparkSession, base_dir: str) -> DataFr
 def favorites_of_top_customers(t: Tables, measure: str, k: int = 5) -> DataFrame:
     """The most-bought product (by units, ties to the lower id) of each top customer.
 
-    The k customers are broadcast; their orders are found with a semi join and
-    only their lines are aggregated.
+    One pass sums units and sales per customer and product.  Per customer, that
+    gives both the rank among customers and the favourite, which is chosen among
+    the products with a known category.
     """
-    top = top_customers(t, measure, k).select("customer_id", "company_name")
-    o = C.orders(t).select("order_id", "customer_id").join(
-        F.broadcast(top.select("customer_id")), "customer_id", "left_semi")
-    per = (C.lines(t).join(o, "order_id")
-           .groupBy("customer_id", "product_id").agg(F.sum(_qty()).alias("total_quantity")))
-    named = per.join(C.products_named(t), "product_id")
-    best = first_per_group(named, ["customer_id"], "total_quantity", ["product_id"])
-    return (best.join(F.broadcast(top), "customer_id")
-            .select("customer_id", "company_name", "product_name", "category_name",
-                    "total_quantity")
+    per = (C.line_measures(t, measure).join(C.orders(t).select("order_id", "customer_id"), "order_id")
+           .groupBy("customer_id", "product_id")
+           .agg(F.sum(_qty()).alias("total_quantity"), F.sum(measure).alias("_sales")))
+    p = C.products_named(t).withColumn("_known", F.lit(True))
+    by_units = F.when(F.col("_known"), F.struct("total_quantity", -F.col("product_id")))
+    buyers = (per.join(p, "product_id", "left").groupBy("customer_id")
+              .agg(F.sum("_sales").alias("_sales"),
+                   F.max_by(F.struct("product_name", "category_name", "total_quantity"),
+                            by_units).alias("best"))
+              .join(t.customers.select("customer_id", "company_name"), "customer_id"))
+    return (top_k(buyers, "_sales", ["customer_id"], k).filter(F.col("best").isNotNull())
+            .select("customer_id", "company_name", "best.*")
             .orderBy(F.col("total_quantity").desc_nulls_first(), "customer_id"))
 
 

@@ -12,7 +12,7 @@ Every one is a Spark built-in; nothing here wraps a Python function.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewise.functions import measures as M
@@ -129,14 +129,19 @@ def discounted_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_unit_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Units per category and their percent of all units sold (a one-row total)."""
+    """Units per category and their percent of all units sold (a one-row total).
+
+    Units of unknown products count in the total: a left join keeps them as one
+    more group, so the total is taken over the category rows.
+    """
     t = Tables(spark, base_dir)
-    per = (_units_per_product(t).join(t.products.select("product_id", "category_id"),
-                                      "product_id")
-           .groupBy("category_id").agg(F.sum("total_quantity").alias("total_quantity")))
-    total = C.lines(t).agg(F.sum("quantity")).scalar()
-    return per.select("category_id", "total_quantity",
-                      share_of(F.col("total_quantity"), total).alias("share_of_units"))
+    p = t.products.select("product_id", "category_id", F.lit(True).alias("_known"))
+    per = (_units_per_product(t).join(p, "product_id", "left").groupBy("_known", "category_id")
+           .agg(F.sum("total_quantity").alias("total_quantity"))
+           .withColumn("_total", F.sum("total_quantity").over(Window.partitionBy())))
+    return per.filter("_known").select(
+        "category_id", "total_quantity",
+        share_of(F.col("total_quantity"), F.col("_total")).alias("share_of_units"))
 
 
 def latest_orders_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +223,6 @@ def busy_countries(spark: SparkSession, base_dir: str, min_orders: int = 10) ->
 
 def monthly_units_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units per month beside the previous month's units of the same year."""
-    from pyspark.sql import Window
     w = Window.partitionBy("year").orderBy("month")
     return _units_by_month(Tables(spark, base_dir)).withColumn(
         "previous_month_units", F.lag("total_quantity").over(w))
