@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is written as
 Parquet and read again as the ``docs`` of the next one. All stages but the last
-return the columns of the documents.
+return the columns of the documents, whatever their names.
+
+Ids may be null or repeated: every stored row is a document of its own. Of repeated
+rows one stays, as of all near-duplicates.
 """
 
 from __future__ import annotations
@@ -14,22 +17,41 @@ from tradewise.llm import bpe, quality, secrets, simhash, templates
 from tradewise.llm.texts import read_table, stored
 
 
+def stored_rows(docs: DataFrame) -> DataFrame:
+    """Per row: ``place``, where it is stored, its ``text``, and ``doc`` with the other columns."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("place"),
+                       "text", F.struct(*others).alias("doc"))
+
+
+def documents(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents back from their stored rows."""
+    return rows.select(*("text" if c == "text" else F.col(f"doc.`{c}`") for c in columns))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    judged = quality.ledger(docs.withColumn("_text", F.col("text")), "_text")
-    return judged.where(quality.passes("v1")).select(docs.columns)
+    rows = stored_rows(docs).select("text", "doc", F.col("text").alias("judged"))
+    return documents(quality.ledger(rows, "judged").where(quality.passes("v1")), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs).select("doc_id", "component_id")
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = stored_rows(docs)
+    doc_id = F.col("doc.doc_id")
+    ranked = rows.select(F.struct(doc_id.isNull().alias("unnamed"), doc_id, "place").alias("rank"), "text")
+    groups = simhash.near_duplicates(ranked, "rank")
+    first = groups.where("rank.place = component_id.place").select("rank.place")
+    return documents(rows.join(first, "place", "left_semi"), docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = templates.leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = stored_rows(docs)
+    found = templates.leaks(rows.select(F.col("place").alias("doc_id"), "text"),
+                            read_table(spark, sf_dir, "benchmark"))
+    held = found.select(F.col("doc_id").alias("place")).distinct()
+    return documents(rows.join(held, "place", "left_anti"), docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,15 +77,15 @@ def common_words(docs: DataFrame) -> frozenset[str]:
 
 
 def candidates(docs: DataFrame, dictionary: frozenset[str], path_col: str | None = None) -> DataFrame:
-    """One row per candidate: doc_id, its place (in characters) and its features."""
+    """One row per candidate: doc_id, a hash of the text, its place (in characters) and its features."""
     longest = max(map(len, dictionary), default=0)
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    listed = map_texts(docs.select("doc_id", path.alias("path"), "text"),
+    listed = map_texts(docs.select("doc_id", path.alias("path"), F.xxhash64("text").alias("text_hash"), "text"),
                        lambda: lambda text: ([dict(zip(NAMES, f)) for f in describe(text, dictionary, longest)],),
                        f"found array<struct<{FOUND.replace(' int', ': int').replace(' double', ': double')}>>")
     harmless = F.coalesce(F.col("path").rlike(f"(?i){HARMLESS.pattern}"), F.lit(False)).cast("double")
-    return listed.select("doc_id", "path", F.explode("found").alias("f")).select(
-        "doc_id", "path", "f.*").withColumn("path_harmless", harmless).drop("path")
+    return listed.select("doc_id", "path", "text_hash", F.explode("found").alias("f")).select(
+        "doc_id", "path", "text_hash", "f.*").withColumn("path_harmless", harmless).drop("path")
 
 
 NAMES = tuple(part.split()[0] for part in FOUND.split(", "))
@@ -126,7 +126,7 @@ def with_probability(found: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def secrets(docs: DataFrame, path_col: str | None = None, labelled: DataFrame | None = None,
             least: float = 0.5) -> DataFrame:
-    """(doc_id, start, length, probability, is_secret) of every candidate in the documents.
+    """(doc_id, text_hash, start, length, probability, is_secret) of every candidate in the documents.
 
     ``labelled`` holds reviewed findings: the columns of ``candidates`` and
     ``is_secret`` (0 or 1). Null and blank texts have no candidates; repeated rows
@@ -134,17 +134,19 @@ def secrets(docs: DataFrame, path_col: str | None = None, labelled: DataFrame |
     """
     found = stored(candidates(docs, common_words(docs), path_col), "secret-candidates")
     judged = with_probability(found, presumed_labels(found) if labelled is None else labelled)
-    return judged.select("doc_id", "start", "length", "probability",
+    return judged.select("doc_id", "text_hash", "start", "length", "probability",
                          (F.col("probability") >= least).alias("is_secret"))
 
 
 def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with each secret in ``found`` replaced by a mark.
 
-    Places hold for all rows of a doc_id; a null text stays null.
+    Places hold for the rows with the same doc_id, null included, and the same text.
+    A null text stays null.
     """
-    places = found.where("is_secret").groupBy("doc_id").agg(
+    places = found.where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_places"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     cut = F.aggregate(
         "_places", start,
@@ -152,7 +154,7 @@ def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataF
             F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, p["start"] - done["at"]),
                      F.lit(mark)).alias("text"), (p["start"] + p["length"]).alias("at")),
         lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return docs.join(places, "doc_id", "left").withColumn(
+    return docs.join(places, same, "left").withColumn(
         "text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(cut)).select(docs.columns)
 
 
