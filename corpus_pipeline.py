@@ -50,7 +50,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = stored_rows(docs)
     found = templates.leaks(rows.select(F.col("place").alias("doc_id"), "text"),
                             read_table(spark, sf_dir, "benchmark"))
-    held = found.select(F.col("doc_id").alias("place")).distinct()
+    # Once stored, Spark knows the size of this list, and need not shuffle all texts for a short one.
+    held = stored(found.select(F.col("doc_id").alias("place")).distinct(), "benchmark-holders")
     return documents(rows.join(held, "place", "left_anti"), docs.columns)
 
 

@@ -142,10 +142,11 @@ def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataF
     """The documents with each secret in ``found`` replaced by a mark.
 
     Places hold for the rows with the same doc_id, null included, and the same text.
-    A null text stays null.
+    A null text stays null. The places are stored first: Spark then knows their size,
+    and need not shuffle all texts for a few of them.
     """
-    places = found.where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_places"))
+    places = stored(found.where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_places")), "secret-places")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     cut = F.aggregate(
