@@ -19,7 +19,7 @@ MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans
            "tradewise.plans.cleaning", "tradewise.plans.quality",
            "tradewise.plans.shaping", "tradewise.plans.analytics", "tradewise.plans.territories",
            "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs",
-           "tradewise.plans.relational"]
+           "tradewise.plans.relational", "tradewise.plans.trends", "tradewise.plans.mart"]
 SKIP = {"CURRENT_STATE_SQL"}
 
 
