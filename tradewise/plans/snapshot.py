@@ -23,7 +23,7 @@ from tradewise.plans.cleaning import clean_customers, clean_employees, clean_ord
 from tradewise.plans.quality import split_tagged, tag_lines, tag_orders
 from tradewise.session import work_dir
 from tradewise.sources.sinks import write_csv_report, write_table
-from tradewise.sources.tables import Tables, read_table, table_path
+from tradewise.sources.tables import Tables, check_parts, read_table, table_path
 
 
 def _count(df: DataFrame, **labels: str) -> DataFrame:
@@ -49,15 +49,18 @@ def load_typed_snapshot(spark: SparkSession, base_dir: str,
                         out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Read every table under its declared schema and write it, unchanged, to a snapshot.
 
-    A table whose stored columns or types differ from the declaration raises
+    A table with a part file whose columns or types differ from the declaration raises
     :class:`~tradewise.sources.tables.SchemaMismatch`.  Returns one row per
     table with the number of rows in the snapshot.
     """
     out = out_dir or work_dir(spark, "typed_snapshot")
 
     def copy(name):
-        return lambda: write_table(read_table(spark, base_dir, name), table_path(out, name),
-                                   reading_from=table_path(base_dir, name))
+        def run():
+            check_parts(spark, base_dir, name)
+            write_table(read_table(spark, base_dir, name), table_path(out, name),
+                        reading_from=table_path(base_dir, name))
+        return run
     _run_all([copy(name) for name in schemas.ALL_TABLES], parallel)
     counts = [_count(spark.read.parquet(table_path(out, name)), table_name=name)
               for name in schemas.ALL_TABLES]

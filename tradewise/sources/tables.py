@@ -8,7 +8,10 @@ dropping silently; the check only reads file footers, so it costs nothing at sca
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewise import schemas
 
@@ -43,6 +46,25 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return df.select(*schemas.column_names(table))
 
 
+def check_parts(spark: SparkSession, base_dir: str, table: str) -> None:
+    """Fail if any part file of a table differs from its declared schema.
+
+    Spark takes a table's schema from one part. Merging all footers, which runs on the
+    executors, shows other types and undeclared columns. A part that lacks a column has
+    no value in it, so only the footers of such parts are looked at one by one.
+    """
+    path = table_path(base_dir, table)
+    if len(spark.read.parquet(path).inputFiles()) < 2:
+        return
+    merged = spark.read.option("mergeSchema", True).parquet(path)
+    check_schema(merged, table)
+    filled = [F.count(c) for c in schemas.column_names(table)]
+    suspects = (merged.groupBy("_metadata.file_path").agg(F.least(*filled).alias("filled"))
+                .where("filled = 0").select("file_path"))
+    for row in suspects.toLocalIterator():
+        check_schema(spark.read.parquet(unquote(row.file_path)), table)
+
+
 class Tables:
     """Lazy bundle of the tables under one folder.
 
