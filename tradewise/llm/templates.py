@@ -4,12 +4,16 @@ Numbers, names and units become typed placeholders. Windows of the resulting
 templates are joined by hash between benchmark and documents. A document leaks an
 item if it holds most of the item's windows and fills their slots consistently:
 each number, name or unit of the item always stands for the same one in the text.
+
+Names are told by their capitals, which a copy in another letter case has elsewhere.
+So every window has a second form, where names are plain words and case is ignored.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,48 +41,56 @@ REMEMBERED = 300_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def placeholder(token: str) -> str | None:
-    """The slot a token fills, or None for a plain word."""
+def placeholder(token: str, names: bool = True) -> str | None:
+    """The slot a token fills, or None for a plain word; without ``names``, names are plain words."""
     if token[0].isdigit():
         return "<number>"
     if token.lower() in UNITS:
         return "<unit>"
-    return "<name>" if token[0].isupper() and (len(token) == 1 or not token.isupper()) else None
+    return "<name>" if names and token[0].isupper() and (len(token) == 1 or not token.isupper()) else None
 
 
-class Templates:
-    """Turns texts into template windows; remembers the hashes of words it has seen."""
+class Templates(dict):
+    """Turns texts into template windows; numbers the words it has seen and remembers their hashes."""
 
     def __init__(self):
-        self.known: dict[str, int] = {}
+        self.hashes = array("Q")
 
-    def hash(self, token: str) -> int:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        found = self.known[token] = xxhash.xxh64_intdigest(placeholder(token) or token.lower())
-        return found
+    def __missing__(self, token: str) -> int:
+        self.hashes.extend(xxhash.xxh64_intdigest(placeholder(token, names) or token.casefold())
+                           for names in (True, False))
+        number = self[token] = len(self)
+        return number
 
     def windows(self, text: str) -> tuple[list[str], np.ndarray]:
-        """The tokens of a text and a hash for each window of ``WINDOW`` of them."""
-        tokens, known = TOKENS(text), self.known
+        """The tokens of a text and, for each window of ``WINDOW`` of them, the hashes of its two forms."""
+        tokens = TOKENS(text)
         if len(tokens) < WINDOW:
-            return tokens, np.empty(0, dtype=np.int64)
-        codes = np.array([known[t] if t in known else self.hash(t) for t in tokens], dtype=np.uint64)
-        mixed = np.zeros(len(codes) - WINDOW + 1, dtype=np.uint64)
+            return tokens, np.empty((0, 2), dtype=np.int64)
+        if len(self) >= REMEMBERED:
+            self.clear()
+            self.hashes = array("Q")
+        numbers = np.array([self[t] for t in tokens])
+        codes = np.frombuffer(self.hashes, dtype=np.uint64).reshape(-1, 2)[numbers]
+        mixed = np.zeros((len(codes) - WINDOW + 1, 2), dtype=np.uint64)
         for i in range(WINDOW):
             mixed = (mixed ^ codes[i:len(codes) - WINDOW + 1 + i]) * STEP
             mixed ^= mixed >> np.uint64(29)
         return tokens, mixed.view(np.int64)
 
 
-def slots(tokens: list[str], start: int) -> tuple[list[int], list[str]]:
-    """The placeholders of one window: their places in the text and what fills them."""
-    places = [i for i in range(start, start + WINDOW) if placeholder(tokens[i])]
-    return places, [tokens[i] for i in places]
+def slots(tokens: list[str], start: int, names: bool) -> tuple[list[int], list[str]]:
+    """The placeholders of one window: their places in the text and what fills them, in any case."""
+    places = [i for i in range(start, start + WINDOW) if placeholder(tokens[i], names)]
+    return places, [tokens[i].casefold() for i in places]
 
 
 def template_windows(texts: DataFrame, id_col: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, position, window, places, fillers, windows in the text); only ``wanted`` ones, if given."""
+    """(id, named, position, window, places, fillers, windows in the text), a row for each form of a window.
+
+    ``named`` says that names are slots in this form. If ``wanted`` is given, only these
+    windows are returned, and only once where both forms are the same.
+    """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(np.sort(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,22 +99,25 @@ def template_windows(texts: DataFrame, id_col: str, wanted: np.ndarray | None =
             rows = []
             for i, text in enumerate(batch.column(1)):
                 tokens, hashes = templates.windows(text.as_py() or "")
-                places = range(len(hashes))
-                if shared is not None and len(hashes):
+                taken = np.ones(hashes.shape, dtype=bool)
+                if shared is not None:
                     known = shared.value
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    places = np.flatnonzero(known[at] == hashes).tolist()
-                rows += [(i, p, hashes[p], *slots(tokens, p), len(hashes)) for p in places]
+                    taken[:, 1] = hashes[:, 0] != hashes[:, 1]
+                    sought = hashes[taken]
+                    at = np.minimum(np.searchsorted(known, sought), len(known) - 1)
+                    taken[taken] = known[at] == sought
+                rows += [(i, form == 0, p, hashes[p, form], *slots(tokens, p, form == 0), len(hashes))
+                         for p, form in np.argwhere(taken).tolist()]
             if rows:
                 row, *columns = zip(*rows)
-                types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int64()]
+                types = [pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), *map(pa.array, columns, types)],
-                    [id_col, "position", "window", "places", "fillers", "windows"])
+                    [id_col, "named", "position", "window", "places", "fillers", "windows"])
 
     key = texts.schema[id_col].dataType.simpleString()
     return texts.select(id_col, "text").where(F.col(id_col).isNotNull()).mapInArrow(
-        cut, f"`{id_col}` {key}, position long, window long, places array<long>, "
+        cut, f"`{id_col}` {key}, named boolean, position long, window long, places array<long>, "
              "fillers array<string>, windows long")
 
 
@@ -112,10 +127,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``share`` of the item's windows are in the document, 0.8 or more. As many of its
     slots have to be consistent: what the item names twice is one thing in the text
     too. ``changed`` says that it is another thing than in the item. Items and texts
-    of fewer than five tokens, nulls among them, match nothing. Rows without an id
+    of fewer than five tokens, nulls among them, match nothing. A copy in another letter
+    case is found if it has the names of the item. Rows without an id
     are left out, and rows that share an id count as one text.
     """
-    items = stored(template_windows(benchmark, "item_id").dropDuplicates(["item_id", "position"])
+    items = stored(template_windows(benchmark, "item_id").dropDuplicates(["item_id", "named", "position"])
                    .withColumnRenamed("fillers", "asked"), "benchmark-windows")
     windows = items.select("window").distinct()
     blocks = max(1, math.ceil(windows.count() / BLOCK))
@@ -130,7 +146,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         for df, name in ((docs, "doc_id"), (benchmark, "item_id")))
         return docs.sparkSession.createDataFrame([], f"{ids}, share double, changed boolean")
 
-    pair = ["doc_id", "item_id"]
+    pair = ["doc_id", "item_id", "named"]
     matched = stored(found.distinct().join(items, "window"), "template-matches")
     covered = matched.groupBy(pair).agg(
         (F.countDistinct("position") / F.first("windows")).alias("share")).where(F.col("share") >= SHARE)
@@ -146,7 +162,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         (agreed / F.countDistinct("places")).alias("agreed"),
         F.bool_or(F.col("meant") != F.col("asked")).alias("changed"))
     return (covered.join(consistent, pair, "left").where(F.coalesce("agreed", F.lit(1.0)) >= SHARE)
-            .select(*pair, "share", F.coalesce("changed", F.lit(False)).alias("changed")))
+            .groupBy("doc_id", "item_id").agg(
+                F.max("share").alias("share"), F.coalesce(F.bool_or("changed"), F.lit(False)).alias("changed")))
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
