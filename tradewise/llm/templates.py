@@ -128,10 +128,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots have to be consistent: what the item names twice is one thing in the text
     too. ``changed`` says that it is another thing than in the item. Items and texts
     of fewer than five tokens, nulls among them, match nothing. A copy in another letter
-    case is found if it has the names of the item. Rows without an id
-    are left out, and rows that share an id count as one text.
+    case is found if it has the names of the item. Each text of the benchmark is an item
+    of its own, also if its id is null or shared, and has its own row. Documents without
+    an id are left out, and those that share an id count as one text.
     """
-    items = stored(template_windows(benchmark, "item_id").dropDuplicates(["item_id", "named", "position"])
+    texts = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item_id"), "text")
+    items = stored(template_windows(texts, "item_id").dropDuplicates(["item_id", "named", "position"])
                    .withColumnRenamed("fillers", "asked"), "benchmark-windows")
     windows = items.select("window").distinct()
     blocks = max(1, math.ceil(windows.count() / BLOCK))
@@ -163,7 +165,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.bool_or(F.col("meant") != F.col("asked")).alias("changed"))
     return (covered.join(consistent, pair, "left").where(F.coalesce("agreed", F.lit(1.0)) >= SHARE)
             .groupBy("doc_id", "item_id").agg(
-                F.max("share").alias("share"), F.coalesce(F.bool_or("changed"), F.lit(False)).alias("changed")))
+                F.max("share").alias("share"), F.coalesce(F.bool_or("changed"), F.lit(False)).alias("changed"))
+            .select("doc_id", "item_id.item_id", "share", "changed"))
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
