@@ -22,6 +22,9 @@ from tradewise.llm.hidden_markov import word_counts
 from tradewise.llm.texts import map_texts, read_table, stored
 
 CANDIDATES = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}").finditer
+SHORTEST = 16
+# Names that are assigned the rest of a string, as in API_KEY=...; a closing = is padding.
+NAMED = re.compile(r"(?:[A-Za-z_-][A-Za-z0-9_.-]*=)+(?=[^=])").match
 BESIDE = 40
 # Names of credentials and of harmless digests, as parts of the words before a candidate.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth", re.I)
@@ -52,15 +55,30 @@ def coverage(string: str, dictionary: frozenset[str], longest: int) -> float:
     return covered / len(low)
 
 
+def places(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order.
+
+    A name and what is assigned to it are two strings, unless the latter is too short.
+    """
+    for match in CANDIDATES(text):
+        start, end = match.span()
+        name = NAMED(text, start, end)
+        if name and end - name.end() >= SHORTEST:
+            if name.end() - start > SHORTEST:
+                yield start, name.end() - 1
+            start = name.end()
+        yield start, end
+
+
 def describe(text: str, dictionary: frozenset[str], longest: int) -> list[tuple]:
     """Place and features of every candidate in a text, but for what its path tells."""
     found = []
-    for match in CANDIDATES(text):
-        string, before = match[0], text[max(0, match.start() - BESIDE):match.start()]
+    for start, end in places(text):
+        string, before = text[start:end], text[max(0, start - BESIDE):start]
         kinds = list(map(kind, string))
         n = len(string)
         found.append((
-            match.start(), n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n, kinds.count(0) / n,
+            start, n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n, kinds.count(0) / n,
             len(set(string)) / min(n, 64), coverage(string, dictionary, longest),
             sum(map(string.count, "/.-_")) / n, 0.0, float(bool(CREDENTIAL.search(before))),
             float(bool(HARMLESS.search(before))), float(bool(ASSIGNED.search(before)))))
