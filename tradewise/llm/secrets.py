@@ -1,6 +1,7 @@
 """Secret scanning: a random forest tells secrets from strings that look like them.
 
-Every long unbroken string is a candidate. The forest judges it by its length, its
+Every long unbroken string is a candidate, and so is whatever is assigned to the name
+of a credential. The forest judges it by its length, its
 character transitions, how much of it dictionary words cover, its path and the
 words beside it. It learns from labelled findings; where nobody has labelled any,
 strings assigned to a credential name stand in for confirmed secrets.
@@ -9,6 +10,7 @@ strings assigned to a credential name stand in for confirmed secrets.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,9 +29,16 @@ SHORTEST = 16
 NAMED = re.compile(r"(?:[A-Za-z_-][A-Za-z0-9_.-]*=)+(?=[^=])").match
 BESIDE = 40
 # Names of credentials and of harmless digests, as parts of the words before a candidate.
-CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth", re.I)
+CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz]))", re.I)
 HARMLESS = re.compile(r"sha\d|md5|hash|digest|checksum|commit|uuid|example|sample|test|dummy", re.I)
-ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
+ASSIGNED = re.compile(r"""[=:]>?\s*["'`]?$""")
+SIGNS = re.compile(r"[=:]+>?\s*").finditer
+# The name before such a sign, and whether it is a parameter of a URL.
+CREDENTIAL_NAME = re.compile(rf"""([?&]|&amp;)?[\w.-]*(?:{CREDENTIAL.pattern})[\w.-]*[\\"'`\])]*\s*$""", re.I).search
+# What is assigned: all between quotes, or up to white space without closing punctuation.
+QUOTED = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1""").match
+UNQUOTED = re.compile(r"""\S*[^\s"'`,;)\]}>]""").match
+PARAMETER = re.compile(r"""[^\s&#]*[^\s&#"'`,;)\]}>]""").match
 # A dictionary word makes up at least this share of all tokens, which bounds the dictionary.
 COMMON = 1e-4
 # The forest is fitted on at most this many findings of each label.
@@ -55,8 +64,8 @@ def coverage(string: str, dictionary: frozenset[str], longest: int) -> float:
     return covered / len(low)
 
 
-def places(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every candidate in a text, in order.
+def long_strings(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every long unbroken string in a text, in order.
 
     A name and what is assigned to it are two strings, unless the latter is too short.
     """
@@ -70,6 +79,42 @@ def places(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def credential_values(text: str) -> list[tuple[int, int]]:
+    """Start and end of what is assigned to names of credentials, whatever its length and characters.
+
+    A value inside another one splits it in two.
+    """
+    found = []
+    for sign in SIGNS(text):
+        name = CREDENTIAL_NAME(text, max(0, sign.start() - BESIDE), sign.start())
+        if not name:
+            continue
+        quoted = QUOTED(text, sign.end())
+        value = quoted or (PARAMETER if name[1] else UNQUOTED)(text, sign.end())
+        if value:
+            start, end = value.span(2 if quoted else 0)
+            if found and found[-1][1] > start:
+                end = max(end, found[-1][1])
+                found[-1] = found[-1][0], start
+            found.append((start, end))
+    return found
+
+
+def places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order and without overlaps."""
+    values = credential_values(text)
+    starts, others = [start for start, _ in values], []
+    for start, end in long_strings(text):
+        i = bisect(starts, start)
+        if i and values[i - 1][1] > start:
+            continue
+        if i < len(values):
+            end = min(end, starts[i])
+        if end - start >= SHORTEST:
+            others.append((start, end))
+    return sorted(values + others)
+
+
 def describe(text: str, dictionary: frozenset[str], longest: int) -> list[tuple]:
     """Place and features of every candidate in a text, but for what its path tells."""
     found = []
