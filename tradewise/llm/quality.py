@@ -8,6 +8,7 @@ or asking what a rule costs, reads the ledger and never the texts again.
 from __future__ import annotations
 
 from collections import Counter
+from operator import eq
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, n_lines long, n_letters long, n_capitals long")
+            "n_repeat_words long, n_lines long, n_letters long, n_capitals long, n_stutters long")
 
 # Rules in the order of their bits; each is true where a document fails it.
 RULES = {
@@ -29,6 +30,7 @@ RULES = {
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "few_letters": "2 * n_letters < word_chars",
     "capitals": "2 * n_capitals > n_letters",
+    "stutters": "10 * n_stutters > 3 * n_words",  # words that equal the word before them
 }
 
 # Policies by version: the rules that reject a document.
@@ -63,7 +65,8 @@ def measure(text: str) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\n\v\f\r")]
     return (len(words), len(solid), sum(map(solid.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words), len(lines),
-            sum(map(str.isalpha, solid)), sum(map(str.isupper, solid)))
+            sum(map(str.isalpha, solid)), sum(map(str.isupper, solid)),
+            sum(map(eq, words, words[1:])))
 
 
 def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
