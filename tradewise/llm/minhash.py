@@ -28,6 +28,8 @@ BAND_WIDTH = 6
 MISSED = 1e-6
 # Most members of a bucket in one slice; a task compares two slices.
 SLICE = 512
+# Longest list of texts that is sent to all tasks (16 bytes each); for a longer one, all texts are shuffled.
+LISTED = 1 << 22
 # Shingles compared at a time, and ranks computed at a time.
 COLUMNS = 4096
 RANKS = 1 << 15
@@ -189,6 +191,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(entries.join(stored(buckets, "buckets"), "bucket"), "bucket-members")
 
     wanted = stored(members.select("node").distinct().join(nodes, "node").select("node", "copy"), "compared")
+    if wanted.count() <= LISTED:
+        wanted = F.broadcast(wanted)
     texts = (docs.select(copy.alias("copy"), F.col(text_col).alias("text")).join(wanted, "copy")
              .dropDuplicates(["node"]).select("node", "text"))
     sets = stored(map_texts(texts, lambda: lambda text: (shingle_set(text, size).view(np.int64),),
