@@ -11,7 +11,7 @@ import pytest
 
 from builders import D, TS, line, order, write_tables
 from tradewise.plans import (analytics, cleaning, customers, logistics, notebook, products,
-                             quality, sales)
+                             quality, sales, shaping)
 
 CATS = [dict(category_id=1, category_name="Cereals"), dict(category_id=2, category_name="Fish")]
 SHIPPERS = [dict(shipper_id=1, company_name="Swift"), dict(shipper_id=2, company_name="Idle"),
@@ -311,3 +311,12 @@ def test_approx_orders_within_five_percent(spark, tmp_dir):
     for r in rows:
         assert math.isclose(r.approx_orders, exact[r.country], rel_tol=0.05)
         assert r.net_sales == float(exact[r.country])
+
+
+def test_labels_of_missing_figures_are_null(spark, tmp_dir):
+    # The only sale is worth nothing, so its country has no share of the total.
+    base = write_tables(
+        spark, tmp_dir, order_details=[line(1, 10, 0.0, 2)], order_headers=[order(1)],
+        customers=[dict(customer_id="QUVEX", company_name="Quvex Foods", country="Germany")])
+    labels = {(r.report, r.item): r.label for r in shaping.shape_value_labels(spark, base).collect()}
+    assert labels[("country", "Germany")] is None

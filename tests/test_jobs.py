@@ -16,8 +16,10 @@ from conftest import data_root, rows_match
 from tradewise import schemas
 from tradewise.plans import cleaning, feeds, quality, snapshot
 from tradewise.plans.common import shared_feed_state
+from tradewise.plans.products import product_price_ranking
 from tradewise.plans.sales import sales_by_country
 from tradewise.sources import dump
+from tradewise.sources.sinks import read_csv_report
 from tradewise.sources.tables import SchemaMismatch, read_table
 
 
@@ -114,6 +116,28 @@ def test_export_writes_one_csv_per_report(spark, odd_dir, tmp_dir):
             assert f.readline().strip().split(",") == r(spark, odd_dir).columns
 
 
+def test_export_counts_rows_whatever_their_text_holds(spark, tmp_dir):
+    # Made-up product names with every character that CSV treats in its own way.
+    names = ['plain', 'comma, and backslash\\', 'a "quoted" word', 'two\nlines', '\\"', "O'Hare"]
+    base = write_tables(spark, f"{tmp_dir}/in", categories=[dict(category_id=1, category_name="Oils, fats\\")],
+                        products=[dict(product_id=i, product_name=n, category_id=1, unit_price=1.0 + i,
+                                       discontinued=0) for i, n in enumerate(names)])
+    got = snapshot.export_reports_for_bi(spark, base, f"{tmp_dir}/out", reports=[product_price_ranking])
+    assert [tuple(r) for r in got.collect()] == [("product_price_ranking", len(names))]
+    report = product_price_ranking(spark, base)
+    back = read_csv_report(spark, f"{tmp_dir}/out/reports/product_price_ranking", report.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_export_snapshot_keeps_every_row_and_fills_regions(spark, odd_dir, tmp_dir):
+    snapshot.export_reports_for_bi(spark, odd_dir, tmp_dir, reports=[sales_by_country])
+    for name in schemas.TRADE_TABLES:
+        given, kept = read_table(spark, odd_dir, name), read_table(spark, f"{tmp_dir}/snapshot", name)
+        filled = {"region", "ship_region"} & set(given.columns)
+        assert given.drop(*filled).exceptAll(kept.drop(*filled)).isEmpty() and given.count() == kept.count()
+        assert name == "suppliers" or all(kept.where(f"{c} is null").isEmpty() for c in filled)
+
+
 def test_shared_feed_state_gives_same_results(spark, odd_dir):
     plain = [tuple(r) for r in sales_by_country(spark, odd_dir).collect()]
     with shared_feed_state(spark, odd_dir):

@@ -1,12 +1,12 @@
 """Result shaping for charts: typed dump rows, product labels, value labels.
 
-Labels are built with Spark's ``concat`` (null if any part is null) and
-``format_number`` (comma thousands separators, rounding to nearest).
+A label is null if any part of it is null: ``concat`` sees to that, and
+``format_string``, which would print a null as text, is guarded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.plans.customers import (CUSTOMER_DELIVERY_EXTREMES_SPLIT_SQL,
@@ -30,6 +30,11 @@ def shape_product_label(spark: SparkSession, base_dir: str) -> DataFrame:
                           F.concat("product_name", F.lit(" ("), "category_name", F.lit(")")))
 
 
+def _one_decimal(name: str, unit: str = "") -> Column:
+    """The figure with one decimal and its unit; null if there is no figure."""
+    return F.when(F.col(name).isNotNull(), F.format_string(f"%.1f{unit}", name))
+
+
 def shape_value_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display labels for employee sales, country shares and delivery days."""
     emp = gross_by_employee(spark, base_dir).select(
@@ -38,11 +43,11 @@ def shape_value_labels(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.format_number("total_sales", 2)).alias("label"))
     share = gross_country_share(spark, base_dir).select(
         F.lit("country").alias("report"), F.col("country").alias("item"),
-        F.format_string("%.1f%%", "sales_percentage").alias("label"))
+        _one_decimal("sales_percentage", "%%").alias("label"))
     days = customer_delivery_extremes_split(spark, base_dir).select(
         F.lit("delivery").alias("report"),
         F.concat("customer_id", F.lit(":"), "speed_group").alias("item"),
-        F.format_string("%.1f", "average_delivery_time").alias("label"))
+        _one_decimal("average_delivery_time").alias("label"))
     return emp.unionByName(share).unionByName(days)
 
 

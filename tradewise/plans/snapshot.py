@@ -14,15 +14,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradewise import schemas
-from tradewise.plans import customers, logistics, notebook, products, sales
+from tradewise.plans import analytics, customers, logistics, notebook, products, sales
 from tradewise.plans.common import shared_feed_state
 from tradewise.plans.cleaning import clean_customers, clean_employees, clean_orders
 from tradewise.plans.quality import split_tagged, tag_lines, tag_orders
 from tradewise.session import work_dir
-from tradewise.sources.sinks import write_csv_report, write_table
+from tradewise.sources.sinks import read_csv_report, write_csv_report, write_table
 from tradewise.sources.tables import Tables, check_parts, read_table, table_path
 
 
@@ -107,7 +106,7 @@ def build_clean_snapshot(spark: SparkSession, base_dir: str,
     return _union(rows).select("table_name", "rows_in", "rows_out", "rows_quarantined")
 
 
-# The report set exported for BI tools: every report with a fixed definition.
+# The report set exported for BI tools.
 BI_REPORTS = [
     sales.sales_total, sales.sales_order_count, sales.sales_quantity, sales.sales_discount,
     sales.sales_net, sales.sales_net_income, sales.sales_discount_ratio, sales.sales_by_month,
@@ -128,7 +127,7 @@ BI_REPORTS = [
     logistics.logistics_shipper_top_category, logistics.logistics_stock_status,
     customers.customer_count, customers.customer_top_annual_sales,
     customers.customer_country_share, customers.customer_delivery_extremes,
-    customers.customer_delivery_extremes_split,
+    customers.customer_delivery_extremes_split, analytics.customer_segmentation,
     notebook.gross_by_month, notebook.gross_quarter_monthly_mean, notebook.gross_by_country,
     notebook.gross_by_employee, notebook.gross_country_share,
     notebook.gross_top_customer_annual_sales, notebook.gross_top_customer_favorites,
@@ -139,29 +138,32 @@ def export_reports_for_bi(spark: SparkSession, base_dir: str, out_dir: str | Non
                           reports=None, parallel: int = 8) -> DataFrame:
     """Load, clean, run the report set on one snapshot, and export each as CSV.
 
-    Steps, in order: a typed snapshot of the input (every report reads this
-    one snapshot, so all figures are consistent with each other), the cleaned
-    snapshot for downstream use, then one CSV folder with a header per report
-    under ``reports/<name>``.  Returns the data rows each folder holds, read
-    back from the CSV files.  Up to ``parallel`` reports run at once.
+    The tables are read under their declared schemas and written once, with missing
+    regions filled and no row dropped.  Every report reads this one snapshot, so all
+    figures are consistent with each other, and is written as a CSV folder with a header
+    under ``reports/<name>``.  Returns the data rows each folder holds, read back from the
+    CSV files.  Up to ``parallel`` reports run at once.
     """
     out = out_dir or work_dir(spark, "bi_export")
     snapshot = f"{out}/snapshot"
-    load_typed_snapshot(spark, base_dir, snapshot, parallel)
+    cleaners = {"customers": clean_customers, "employees": clean_employees, "order_headers": clean_orders}
+
+    def load(name):
+        def run():
+            check_parts(spark, base_dir, name)
+            table = read_table(spark, base_dir, name)
+            write_table(cleaners.get(name, lambda x: x)(table), table_path(snapshot, name),
+                        reading_from=table_path(base_dir, name))
+        return run
 
     def export(report):
         def run():
-            name = report.__name__
             df = report(spark, snapshot)
-            path = write_csv_report(df, f"{out}/reports/{name}")
-            as_text = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
-            back = (spark.read.option("header", True).option("multiLine", True)
-                    .schema(as_text).csv(path))
-            return _count(back, report_name=name)
+            path = write_csv_report(df, f"{out}/reports/{report.__name__}")
+            return _count(read_csv_report(spark, path, df.schema), report_name=report.__name__)
         return run
-    # The feeds are merged once: cleaning and every report read the same
-    # persisted current state of the snapshot.
+    _run_all([load(name) for name in schemas.TRADE_TABLES], parallel)
+    # The feeds are merged once for all reports.
     with shared_feed_state(spark, snapshot):
-        build_clean_snapshot(spark, snapshot, f"{out}/clean", parallel)
         counts = _run_all([export(r) for r in reports or BI_REPORTS], parallel)
     return _union(counts).select("report_name", F.col("n").alias("rows_written"))
