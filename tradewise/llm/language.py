@@ -7,18 +7,18 @@ per language, less the votes expected from false positives, decide.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.llm.texts import fold, map_texts, read_table
 
-LETTERS = re.compile(r"[^\W\d_]+").findall
+LETTERS = regex.compile(r"\p{L}+").findall
 UNKNOWN = "und"
 # A language uses a trigram that makes up at least this share of its trigrams.
 # So no language has more than 1 / LEAST_SHARE of them, however large the corpus.
