@@ -19,17 +19,15 @@ MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans
            "tradewise.plans.cleaning", "tradewise.plans.quality",
            "tradewise.plans.shaping", "tradewise.plans.analytics", "tradewise.plans.territories",
            "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs",
-           "tradewise.plans.relational", "tradewise.plans.trends", "tradewise.plans.mart"]
+           "tradewise.plans.relational", "tradewise.plans.trends", "tradewise.plans.mart",
+           "tradewise.plans.timelines", "tradewise.plans.cube", "tradewise.plans.purchasing"]
 SKIP = {"CURRENT_STATE_SQL"}
 
 
 def _pairs():
     out = []
     for mod_name in MODULES:
-        try:
-            mod = importlib.import_module(mod_name)
-        except ImportError:
-            continue
+        mod = importlib.import_module(mod_name)
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and attr not in SKIP:
                 fn = getattr(mod, attr[:-4].lower(), None)
