@@ -21,7 +21,7 @@ MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans
            "tradewise.sources.dump", "tradewise.plans.feeds", "tradewise.streaming.jobs",
            "tradewise.plans.relational", "tradewise.plans.trends", "tradewise.plans.mart",
            "tradewise.plans.timelines", "tradewise.plans.cube", "tradewise.plans.purchasing",
-           "tradewise.plans.history", "tradewise.plans.duplicates"]
+           "tradewise.plans.history", "tradewise.plans.duplicates", "tradewise.streaming.alerts"]
 SKIP = {"CURRENT_STATE_SQL"}
 
 
