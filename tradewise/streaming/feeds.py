@@ -83,9 +83,9 @@ def write_changes(batch: DataFrame, state_dir: str, table: str, batch_id: int) -
     write_table(changes, f"{state_dir}/{table}/changes/batch_id={batch_id}")
 
 
-def _complete_bases(spark: SparkSession, state_dir: str, table: str) -> list[int]:
-    """Batch ids of the base tables whose write finished (``_SUCCESS`` present)."""
-    fs, root = _fs(spark, f"{state_dir}/{table}/base")
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the tables under a folder whose write finished (``_SUCCESS`` present), ascending."""
+    fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
     ids = []
@@ -117,7 +117,7 @@ def current_state(spark: SparkSession, state_dir: str, table: str,
     ``bases_before`` lets only bases of earlier batches serve as the start;
     ``order_ids`` (a frame with an ``order_id`` column) limits it to those orders.
     """
-    bases = [b for b in _complete_bases(spark, state_dir, table)
+    bases = [b for b in finished_batches(spark, f"{state_dir}/{table}/base")
              if (as_of is None or b <= as_of) and (bases_before is None or b < bases_before)]
     cols = schemas.column_names(table)
     changes = _rows(spark, f"{state_dir}/{table}/changes", table)

@@ -27,7 +27,8 @@ from tradewise import schemas
 from tradewise.functions import measures as M
 from tradewise.operators.current import LINE_KEYS, ORDER_KEYS, latest_per_key
 from tradewise.sources.sinks import write_table
-from tradewise.streaming.feeds import _due, compact_state, current_state, write_changes
+from tradewise.streaming.feeds import (_due, compact_state, current_state, finished_batches,
+                                       write_changes)
 
 
 def state_before(spark: SparkSession, state_dir: str, table: str, batch_id: int,
@@ -112,14 +113,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def previous_version(spark: SparkSession, path: str, batch_id: int,
-                     schema: T.StructType) -> DataFrame:
-    """The table version written by the latest batch before ``batch_id``."""
-    if not _exists(spark, path):
+def latest_version(spark: SparkSession, path: str, schema: T.StructType,
+                   before: int | None = None) -> DataFrame:
+    """The table version of the latest batch, or of the latest one before batch ``before``.
+
+    Only that version is read, however many there are.
+    """
+    versions = [b for b in finished_batches(spark, path) if before is None or b < before]
+    if not versions:
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(F.broadcast(last), "batch_id").select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={versions[-1]}")
 
 
 MONTHLY = T.StructType([
@@ -134,7 +137,7 @@ def apply_month_deltas(spark: SparkSession, deltas: DataFrame, path: str,
     """Write the monthly table of ``batch_id``: previous version plus the batch's deltas."""
     d = deltas.groupBy("year", "month").agg(F.sum("d_net").alias("d_net"),
                                             F.sum("d_orders").alias("d_orders"))
-    prev = previous_version(spark, path, batch_id, MONTHLY)
+    prev = latest_version(spark, path, MONTHLY, before=batch_id)
     on = prev["year"].eqNullSafe(d["year"]) & prev["month"].eqNullSafe(d["month"])
     merged = prev.join(d, on, "full").select(
         F.coalesce(prev["year"], d["year"]).alias("year"),
@@ -150,17 +153,9 @@ def apply_status_deltas(spark: SparkSession, deltas: DataFrame, path: str,
                         batch_id: int) -> None:
     """Write the status counts of ``batch_id``: previous version plus the batch's moves."""
     d = deltas.groupBy("status").agg(F.sum("d_orders").alias("d_orders"))
-    prev = previous_version(spark, path, batch_id, STATUS_COUNTS)
+    prev = latest_version(spark, path, STATUS_COUNTS, before=batch_id)
     merged = prev.join(d, "status", "full").select(
         "status", (F.coalesce("orders", F.lit(0)) + F.coalesce("d_orders", F.lit(0)))
         .cast("long").alias("orders"))
     write_table(merged, f"{path}/batch_id={batch_id}")
 
-
-def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table version of the latest batch."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path)
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(F.broadcast(last), "batch_id").select(*schema.names)
