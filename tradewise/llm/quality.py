@@ -7,6 +7,7 @@ or asking what a rule costs, reads the ledger and never the texts again.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from operator import eq
 
@@ -17,9 +18,12 @@ from tradewise.llm.texts import WORDS, map_texts, read_table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana, Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                      "\U00020000-\U0003ffff]+")
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, n_lines long, n_letters long, n_capitals long, n_stutters long")
+            "n_repeat_words long, n_lines long, n_letters long, n_capitals long, n_stutters long, n_unspaced long")
 
 # Rules in the order of their bits; each is true where a document fails it.
 RULES = {
@@ -27,7 +31,7 @@ RULES = {
     "repeated_words": "100 * n_repeat_words > 20 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "symbols": "10 * n_symbols > n_words",
-    "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+    "word_length": "word_chars < 2 * n_words OR word_chars - n_unspaced > 20 * n_words",
     "few_letters": "2 * n_letters < word_chars",
     "capitals": "2 * n_capitals > n_letters",
     "stutters": "10 * n_stutters > 3 * n_words",  # words that equal the word before them
@@ -66,7 +70,8 @@ def measure(text: str) -> tuple:
     return (len(words), len(solid), sum(map(solid.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words), len(lines),
             sum(map(str.isalpha, solid)), sum(map(str.isupper, solid)),
-            sum(map(eq, words, words[1:])))
+            sum(map(eq, words, words[1:])),
+            0 if solid.isascii() else len(solid) - len(UNSPACED.sub("", solid)))
 
 
 def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
