@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewise.llm.texts import read_table, stored
@@ -128,11 +128,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots have to be consistent: what the item names twice is one thing in the text
     too. ``changed`` says that it is another thing than in the item. Items and texts
     of fewer than five tokens, nulls among them, match nothing. A copy in another letter
-    case is found if it has the names of the item. Each text of the benchmark is an item
-    of its own, also if its id is null or shared, and has its own row. Documents without
-    an id are left out, and those that share an id count as one text.
+    case is found if it has the names of the item. Each text is an item or document of
+    its own, also if its id is null or shared, and has its own rows; repeated rows count once.
+
+    Some windows, such as five numbers in a row, stand in many items and texts. A text that
+    holds an item has at least one of the item's rarest windows, so only those pair the two up.
     """
-    texts = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item_id"), "text")
+    docs, texts = (df.select(F.struct(name, F.xxhash64("text").alias("text_hash")).alias(name), "text")
+                   for df, name in ((docs, "doc_id"), (benchmark, "item_id")))
     items = stored(template_windows(texts, "item_id").dropDuplicates(["item_id", "named", "position"])
                    .withColumnRenamed("fillers", "asked"), "benchmark-windows")
     windows = items.select("window").distinct()
@@ -144,15 +147,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             part = template_windows(docs, "doc_id", wanted).select("doc_id", "window", "fillers")
             found = part if found is None else found.unionByName(part)
     if found is None:
-        ids = ", ".join(f"{name} {df.schema[name].dataType.simpleString()}"
-                        for df, name in ((docs, "doc_id"), (benchmark, "item_id")))
+        ids = ", ".join(f"{name} {df.select(f'{name}.{name}').schema[0].dataType.simpleString()}"
+                        for df, name in ((docs, "doc_id"), (texts, "item_id")))
         return docs.sparkSession.createDataFrame([], f"{ids}, share double, changed boolean")
 
     pair = ["doc_id", "item_id", "named"]
-    matched = stored(found.distinct().join(items, "window"), "template-matches")
-    covered = matched.groupBy(pair).agg(
-        (F.countDistinct("position") / F.first("windows")).alias("share")).where(F.col("share") >= SHARE)
-    filled = (matched.join(covered, pair, "left_semi")
+    found = stored(found.distinct(), "document-windows")
+    held = found.select("doc_id", "window").distinct()
+    holders = items.groupBy("window").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("item_id", "named").orderBy("holders", "position")
+    rare = (items.join(holders, "window").withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("windows") - F.ceil(F.col("windows") * SHARE) + 1))
+    candidates = held.join(rare.select("item_id", "named", "window"), "window").select(pair).distinct()
+    covered = (candidates.join(items, ["item_id", "named"]).join(held, ["doc_id", "window"]).groupBy(pair)
+               .agg((F.count("*") / F.first("windows")).alias("share")).where(F.col("share") >= SHARE))
+    covered = stored(covered, "template-matches")
+    filled = (covered.join(items, ["item_id", "named"]).join(found, ["doc_id", "window"])
               .select(*pair, F.explode(F.arrays_zip("places", "asked", "fillers")).alias("slot"))
               .select(*pair, "slot.*").distinct())
     # What most places of a thing in the item stand for in the text; itself, if that is as likely.
@@ -166,7 +176,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (covered.join(consistent, pair, "left").where(F.coalesce("agreed", F.lit(1.0)) >= SHARE)
             .groupBy("doc_id", "item_id").agg(
                 F.max("share").alias("share"), F.coalesce(F.bool_or("changed"), F.lit(False)).alias("changed"))
-            .select("doc_id", "item_id.item_id", "share", "changed"))
+            .select("doc_id.doc_id", "item_id.item_id", "share", "changed"))
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
