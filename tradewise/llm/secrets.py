@@ -31,7 +31,15 @@ BESIDE = 40
 # Names of credentials and of harmless digests, as parts of the words before a candidate.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz]))", re.I)
 HARMLESS = re.compile(r"sha\d|md5|hash|digest|checksum|commit|uuid|example|sample|test|dummy", re.I)
-ASSIGNED = re.compile(r"""[=:]>?\s*["'`]?$""")
+ASSIGNED = re.compile(r"""(?:[=:]>?\s*["'`]?|PRIVATE KEY(?: BLOCK)?-----(?:\s|\\n)+)$""")
+# A private key: its header, then lines of the key, the last of which can be short. Line ends may be written as \n.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s|\\n)+"
+    r"((?:[A-Za-z-]+: [^\n\\]*(?:\s|\\n)+)*[A-Za-z0-9+/=]{16,}(?:(?:\s|\\n)+[A-Za-z0-9+/=]{16,})*"
+    r"(?:(?:\s|\\n)+[A-Za-z0-9+/=]{1,15}(?=(?:\s|\\n)*-----END))?)").finditer
+# Published formats of access keys: AWS, GitHub, Slack, Google and Stripe.
+KNOWN = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opusr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}"
+                   r"|AIza[0-9A-Za-z_-]{35}|[rs]k_live_[0-9A-Za-z]{16,}").fullmatch
 SIGNS = re.compile(r"[=:]+>?\s*").finditer
 # The name before such a sign, and whether it is a parameter of a URL.
 CREDENTIAL_NAME = re.compile(rf"""([?&]|&amp;)?[\w.-]*(?:{CREDENTIAL.pattern})[\w.-]*[\\"'`\])]*\s*$""", re.I).search
@@ -47,7 +55,7 @@ TREES = 30
 
 FEATURES = ("length", "changes", "digits", "variety", "covered", "separators", "path_harmless",
             "credential_before", "harmless_before", "assigned")
-FOUND = "start int, length int, " + ", ".join(f"{f} double" for f in FEATURES if f != "length")
+FOUND = "start int, length int, " + ", ".join(f"{f} double" for f in FEATURES if f != "length") + ", known double"
 
 
 def kind(char: str) -> int:
@@ -82,8 +90,9 @@ def long_strings(text: str) -> Iterator[tuple[int, int]]:
 def credential_values(text: str) -> list[tuple[int, int]]:
     """Start and end of what is assigned to names of credentials, whatever its length and characters.
 
-    A value inside another one splits it in two.
+    A value inside another one splits it in two. The lines of a private key are one value.
     """
+    keys = [match.span(1) for match in PRIVATE_KEY(text)] if "PRIVATE KEY" in text else []
     found = []
     for sign in SIGNS(text):
         name = CREDENTIAL_NAME(text, max(0, sign.start() - BESIDE), sign.start())
@@ -97,6 +106,8 @@ def credential_values(text: str) -> list[tuple[int, int]]:
                 end = max(end, found[-1][1])
                 found[-1] = found[-1][0], start
             found.append((start, end))
+    if keys:
+        found = sorted(keys + [(a, b) for a, b in found if all(b <= start or a >= end for start, end in keys)])
     return found
 
 
@@ -126,7 +137,7 @@ def describe(text: str, dictionary: frozenset[str], longest: int) -> list[tuple]
             start, n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n, kinds.count(0) / n,
             len(set(string)) / min(n, 64), coverage(string, dictionary, longest),
             sum(map(string.count, "/.-_")) / n, 0.0, float(bool(CREDENTIAL.search(before))),
-            float(bool(HARMLESS.search(before))), float(bool(ASSIGNED.search(before)))))
+            float(bool(HARMLESS.search(before))), float(bool(ASSIGNED.search(before))), float(bool(KNOWN(string)))))
     return found
 
 
@@ -157,12 +168,13 @@ NAMES = tuple(part.split()[0] for part in FOUND.split(", "))
 def presumed_labels(found: DataFrame) -> DataFrame:
     """Label findings by their surroundings where no reviewed labels exist.
 
-    ``is_secret`` is 1 for a string that is assigned to a credential name and mixes
-    letters and digits. Each finding comes a second time without its surroundings,
+    ``is_secret`` is 1 for a string that is assigned to a credential name, or follows the
+    header of a private key, and mixes letters and digits; also for one in a published
+    key format. Each finding comes a second time without its surroundings,
     so the forest has to learn what secrets look like by themselves.
     """
     secret = ((F.col("credential_before") + F.col("assigned") == 2) & (F.col("harmless_before") == 0)
-              & (F.col("digits") > 0) & (F.col("digits") < 1))
+              & (F.col("digits") > 0) & (F.col("digits") < 1)) | (F.col("known") == 1)
     labelled = found.withColumn("is_secret", secret.cast("double"))
     blank = {c: F.lit(0.0) for c in ("credential_before", "harmless_before", "assigned")}
     return labelled.unionByName(labelled.withColumns(blank))
