@@ -112,31 +112,52 @@ def spanning_links(size: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) ->
     return links
 
 
-def linked_prints(prints: DataFrame, budget: int) -> DataFrame:
-    """Links (u, v), u > v, that join all distinct ``fingerprint`` values within ``budget`` bits.
+def masks(bits: int, budget: int) -> list[int]:
+    """All numbers of ``bits`` bits with at most ``budget`` ones."""
+    return [sum(1 << b for b in ones) for k in range(budget + 1) for ones in combinations(range(bits), k)]
+
+
+def node_pairs(prints: DataFrame, budget: int) -> DataFrame:
+    """(fingerprint, depth, a, b): every print in all pairs that its trie node forms within the budget.
 
-    The first bits name a trie node. Each print goes to the pairs that its node
-    forms with the nodes within the budget, itself included.
+    The first ``depth`` bits name a node; it is paired with itself too. Prints can share
+    their first bits, so pairs of more than ``NODE_SIZE`` prints are split by further bits,
+    with the budget that is left, until none is larger.
     """
-    n = prints.count()
-    depth = max(LEAST_DEPTH, math.ceil(math.log2(max(n, 1) / NODE_SIZE)))
-    masks = [sum(1 << b for b in bits) for k in range(budget + 1)
-             for bits in combinations(range(depth), k)]
-    node = F.shiftrightunsigned("fingerprint", BITS - depth)
-    other = node.bitwiseXOR(F.col("mask"))
-    pairs = (prints.withColumn("mask", F.explode(F.array(*(F.lit(m).cast("long") for m in masks))))
-             .select("fingerprint", F.least(node, other).alias("a"), F.greatest(node, other).alias("b")))
+    depth = max(LEAST_DEPTH, math.ceil(math.log2(max(prints.count(), 1) / NODE_SIZE)))
+    open_ = prints.withColumn("mask", F.explode(F.array(*(F.lit(m).cast("long") for m in masks(depth, budget)))))
+    done = None
+    while True:
+        node = F.shiftrightunsigned("fingerprint", BITS - depth)
+        other = node.bitwiseXOR(F.col("mask"))
+        paired = open_.select("fingerprint", "mask", F.lit(depth).alias("depth"),
+                              F.least(node, other).alias("a"), F.greatest(node, other).alias("b"))
+        large = stored(paired.groupBy("a", "b").count().where(F.col("count") > NODE_SIZE).select("a", "b"), "large-nodes")
+        if depth == BITS - 1 or large.isEmpty():
+            return (paired if done is None else done.unionByName(paired)).drop("mask")
+        small = paired.join(large, ["a", "b"], "left_anti")
+        done = small if done is None else done.unionByName(small)
+        step = min(LEAST_DEPTH, BITS - 1 - depth)
+        further = F.explode(F.array(*(F.lit(m).cast("long") for m in masks(step, budget))))
+        split = (paired.join(large, ["a", "b"], "left_semi").select("fingerprint", "mask", further.alias("further"))
+                 .where(F.bit_count("mask") + F.bit_count("further") <= budget)
+                 .select("fingerprint", F.shiftleft("mask", step).bitwiseOR(F.col("further")).alias("mask")))
+        open_ = stored(split, "split-nodes")
+        depth += step
 
+
+def linked_prints(prints: DataFrame, budget: int) -> DataFrame:
+    """Links (u, v), u > v, that join all distinct ``fingerprint`` values within ``budget`` bits."""
     def join(group: pd.DataFrame) -> pd.DataFrame:
         own = np.sort(group["fingerprint"].to_numpy().view(np.uint64))
-        a, b = int(group["a"].iloc[0]), int(group["b"].iloc[0])
+        depth, a, b = (int(group[c].iloc[0]) for c in ("depth", "a", "b"))
         split = None if a == b else int(np.searchsorted(own, np.uint64(b << (BITS - depth))))
         pairs = near_pairs(own, budget, depth, split)
         links = np.array(spanning_links(len(own), pairs), dtype=np.int64).reshape(-1, 2)
         ends = own[links].view(np.int64)
         return pd.DataFrame({"u": ends.max(axis=1), "v": ends.min(axis=1)})
 
-    return pairs.groupBy("a", "b").applyInPandas(join, "u long, v long")
+    return node_pairs(prints, budget).groupBy("depth", "a", "b").applyInPandas(join, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
