@@ -130,16 +130,19 @@ def node_pairs(prints: DataFrame, budget: int) -> DataFrame:
     while True:
         node = F.shiftrightunsigned("fingerprint", BITS - depth)
         other = node.bitwiseXOR(F.col("mask"))
-        paired = open_.select("fingerprint", "mask", F.lit(depth).alias("depth"),
+        paired = open_.select("fingerprint", "mask", F.lit(depth).alias("depth"), node.alias("node"),
                               F.least(node, other).alias("a"), F.greatest(node, other).alias("b"))
-        large = stored(paired.groupBy("a", "b").count().where(F.col("count") > NODE_SIZE).select("a", "b"), "large-nodes")
+        # A pair with prints in one of two nodes only has no links and is dropped.
+        large = stored(paired.groupBy("a", "b").agg(F.count("*").alias("n"), (
+            (F.col("a") == F.col("b")) | (F.min("node") < F.max("node"))).alias("linked")).where(F.col("n") > NODE_SIZE)
+                       .select("a", "b", "linked"), "large-nodes")
         if depth == BITS - 1 or large.isEmpty():
-            return (paired if done is None else done.unionByName(paired)).drop("mask")
+            return (paired if done is None else done.unionByName(paired)).drop("mask", "node")
         small = paired.join(large, ["a", "b"], "left_anti")
         done = small if done is None else done.unionByName(small)
         step = min(LEAST_DEPTH, BITS - 1 - depth)
         further = F.explode(F.array(*(F.lit(m).cast("long") for m in masks(step, budget))))
-        split = (paired.join(large, ["a", "b"], "left_semi").select("fingerprint", "mask", further.alias("further"))
+        split = (paired.join(large.where("linked"), ["a", "b"], "left_semi").select("fingerprint", "mask", further.alias("further"))
                  .where(F.bit_count("mask") + F.bit_count("further") <= budget)
                  .select("fingerprint", F.shiftleft("mask", step).bitwiseOR(F.col("further")).alias("mask")))
         open_ = stored(split, "split-nodes")
