@@ -24,8 +24,9 @@ VOCABULARY = "word_bpe_49k.json"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+").findall
 WORD_END = "</w>"
-# Words and pieces remembered by a worker; the memory is emptied when full.
-REMEMBERED = 1_000_000
+# Words and pieces remembered by a worker, and the length of the longest; the memory is emptied when full.
+REMEMBERED = 400_000
+LONGEST = 64
 
 
 def byte_symbols() -> list[str]:
@@ -82,14 +83,15 @@ class Codec:
         return tuple([i for i in ids if i >= 0])
 
     def word(self, word: str) -> tuple[int, ...]:
-        """Encode what stands between two spaces, by its pieces, and remember it."""
+        """Encode what stands between two spaces, by its pieces, and remember it unless it is long."""
         known = self.known
         if len(known) >= REMEMBERED:
             known.clear()
         pieces = PIECES(word)
         ids = self.merge(word) if pieces == [word] else tuple(chain.from_iterable(
             [known[p] if p in known else self.word(p) for p in pieces]))
-        known[word] = ids
+        if len(word) <= LONGEST:
+            known[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
