@@ -35,7 +35,8 @@ ENDINGS = 4096
 CLASSES = OWN_CLASSES + ENDINGS
 PAD = CLASSES
 END = b""
-# Training cuts the texts into sequences of this many tokens.
+# Training cuts the texts into sequences of this many tokens. A sequence that goes on
+# with a text starts with the last token before the cut, so every move is counted.
 SEQUENCE = 64
 BLOCK = 2048
 # Texts that are scored together; bounds the memory of a task.
@@ -116,9 +117,13 @@ class Vocabulary:
 
 @dataclass
 class Model:
-    """``start``: first state; ``moves``: state to state; ``emits``: class given state, then 1 for PAD."""
+    """``start``: first state; ``moves``: state to state; ``emits``: class given state, then 1 for PAD.
+
+    ``within`` is the state at a token inside a text. Only training needs it, where a text is cut.
+    """
 
     start: np.ndarray
+    within: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
 
@@ -128,12 +133,12 @@ class Model:
         noise = np.random.default_rng(SEED).uniform(0.5, 1.5, (CLASSES, STATES))
         moves = np.full((STATES, STATES), 0.1 / (STATES - 1))
         np.fill_diagonal(moves, 0.9)
-        return cls.of_counts(np.ones(STATES), moves, (class_counts[:, None] + 0.5) * noise)
+        return cls.of_counts(np.ones(STATES), np.ones(STATES), moves, (class_counts[:, None] + 0.5) * noise)
 
     @classmethod
-    def of_counts(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
-        start, moves, emits = start + 1e-3, moves + 1e-3, emits + 1e-3
-        return cls(start / start.sum(), moves / moves.sum(axis=1, keepdims=True),
+    def of_counts(cls, start: np.ndarray, within: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
+        start, within, moves, emits = start + 1e-3, within + 1e-3, moves + 1e-3, emits + 1e-3
+        return cls(start / start.sum(), within / within.sum(), moves / moves.sum(axis=1, keepdims=True),
                    np.vstack([emits / emits.sum(axis=0), np.ones(STATES)]))
 
     def log_likelihood(self, sequences: list[np.ndarray]) -> np.ndarray:
@@ -158,12 +163,18 @@ class Model:
         return out
 
     def expected(self, block: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Baum-Welch counts of padded sequences: starts, moves, emissions; and the log-likelihood."""
-        seen = np.ascontiguousarray(block.T)
+        """Baum-Welch counts of the sequences from ``pieces``, and their log-likelihood.
+
+        The counts are those of starts, of states at cuts, of moves and of emissions. The
+        token that a sequence repeats from before a cut emits nothing again.
+        """
+        seen = block.T.copy()
+        goes_on = seen[0] < 0
+        seen[0, goes_on] = ~seen[0, goes_on]
         steps, width = seen.shape
         chance = self.emits[seen]
         alpha, scale = np.empty((steps, width, STATES)), np.empty((steps, width, 1))
-        now = np.broadcast_to(self.start, (width, STATES))
+        now = np.where(goes_on[:, None], self.within, self.start)
         for t in range(steps):
             now = (now @ self.moves if t else now) * chance[t]
             scale[t] = now.sum(axis=1, keepdims=True)
@@ -174,14 +185,29 @@ class Model:
             moves += alpha[t - 1].T @ (ahead * (seen[t] != PAD)[:, None])
             beta = ahead @ self.moves.T
             alpha[t - 1] *= beta
+        start, within = alpha[0, ~goes_on].sum(axis=0), alpha[0, goes_on].sum(axis=0)
+        alpha[0, goes_on], scale[0, goes_on] = 0, 1
         flat = seen.ravel()
         emits = np.stack([np.bincount(flat, alpha[:, :, s].ravel(), CLASSES + 1)[:CLASSES]
                           for s in range(STATES)], axis=1)
-        return alpha[0].sum(axis=0), moves * self.moves, emits, np.log(scale).sum()
+        return start, within, moves * self.moves, emits, np.log(scale).sum()
+
+
+def pieces(classes: np.ndarray) -> np.ndarray:
+    """A text's classes in padded rows of SEQUENCE.
+
+    Every row but the first repeats the last class of the row before, inverted to mark it.
+    """
+    step = SEQUENCE - 1
+    count = max(1, -(-(len(classes) - 1) // step))
+    padded = np.pad(classes, (0, count * step + 1 - len(classes)), constant_values=PAD)
+    rows = np.lib.stride_tricks.sliding_window_view(padded, SEQUENCE)[::step].copy()
+    rows[1:, 0] = ~rows[1:, 0]
+    return rows
 
 
 def training_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The class sequences of all texts, padded, many in each binary row."""
+    """The class sequences of all texts, cut into pieces, many in each binary row."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,11 +215,10 @@ def training_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             blocks = []
             for text in batch.column(0):
                 _, classes, _ = shared.value.look_up(tokens(text.as_py()))
-                blocks.append(np.pad(classes, (0, -len(classes) % SEQUENCE), constant_values=PAD))
-            flat = np.concatenate(blocks) if blocks else np.empty(0, np.int16)
-            size = BLOCK * SEQUENCE
+                blocks.append(pieces(classes))
+            rows = np.concatenate(blocks) if blocks else np.empty((0, SEQUENCE), np.int16)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([flat[i:i + size].tobytes() for i in range(0, len(flat), size)], pa.binary())],
+                [pa.array([rows[i:i + BLOCK].tobytes() for i in range(0, len(rows), BLOCK)], pa.binary())],
                 ["classes"])
 
     return docs.select("text").mapInArrow(cut, "classes binary")
@@ -204,7 +229,7 @@ def retrained(sequences: DataFrame, model: Model) -> tuple[Model, float]:
 
     Returns the new model and the log-likelihood under the old one.
     """
-    sizes = (STATES, STATES * STATES, STATES * CLASSES, 1)
+    sizes = (STATES, STATES, STATES * STATES, STATES * CLASSES, 1)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(sum(sizes))
@@ -218,8 +243,9 @@ def retrained(sequences: DataFrame, model: Model) -> tuple[Model, float]:
     sums = sequences.mapInArrow(expect, "place long, n double").groupBy("place").agg(F.sum("n").alias("n"))
     found, total = sums.toPandas(), np.zeros(sum(sizes))
     total[found["place"].to_numpy()] = found["n"].to_numpy()
-    start, moves, emits, log = np.split(total, np.cumsum(sizes)[:-1])
-    return Model.of_counts(start, moves.reshape(STATES, STATES), emits.reshape(CLASSES, STATES)), float(log[0])
+    start, within, moves, emits, log = np.split(total, np.cumsum(sizes)[:-1])
+    return (Model.of_counts(start, within, moves.reshape(STATES, STATES), emits.reshape(CLASSES, STATES)),
+            float(log[0]))
 
 
 def train(docs: DataFrame) -> tuple[DataFrame, Vocabulary, Model]:
