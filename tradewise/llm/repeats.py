@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewise.llm.texts import map_texts, read_table, stored
@@ -28,7 +28,7 @@ from tradewise.llm.texts import map_texts, read_table, stored
 WIDTH = 200
 # Bytes of a sampled suffix that are compared first.
 CORE = 100
-# Where more spans than this share a suffix, their windows are compared in parts first.
+# Where more different spans than this share a suffix, no single task compares their windows.
 TOGETHER = 2000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
@@ -115,13 +115,13 @@ def sampled_cores(rows: DataFrame) -> DataFrame:
 def window_hashes(text: str, spans: list[dict]) -> list[dict]:
     """A hash for each window of the given spans of a text."""
     data = (text or "").encode()
-    return [{"core": s["core"], "part": s["part"], "first": i, "hash": xxhash.xxh64_intdigest(data[i:i + WIDTH]) - (1 << 63)}
+    return [{"core": s["core"], "first": i, "hash": xxhash.xxh64_intdigest(data[i:i + WIDTH]) - (1 << 63)}
             for s in spans for i in range(s["first"], s["last"] + 1)]
 
 
 def split_windows(rows: DataFrame, unclear: DataFrame) -> DataFrame:
-    """(row, core, part, first, hash) for each single window of unclear spans."""
-    listed = unclear.groupBy("row").agg(F.collect_list(F.struct("first", "last", "core", "part")).alias("spans"))
+    """(row, core, first, hash) for each single window of unclear spans."""
+    listed = unclear.groupBy("row").agg(F.collect_list(F.struct("first", "last", "core")).alias("spans"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,29 +130,35 @@ def split_windows(rows: DataFrame, unclear: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row.as_py()] * len(found), pa.int64()),
                      *(pa.array([f[c] for f in found], t) for c, t in
-                       (("core", pa.int64()), ("part", pa.int32()), ("first", pa.int32()), ("hash", pa.int64())))],
-                    ["row", "core", "part", "first", "hash"])
+                       (("core", pa.int64()), ("first", pa.int32()), ("hash", pa.int64())))],
+                    ["row", "core", "first", "hash"])
 
     # All columns of the texts stay, so that this join and the last one share a shuffle.
     return rows.join(listed, "row").select("row", "text", "spans", "doc_id").mapInArrow(
-        split, "row long, core long, part int, first int, hash long")
+        split, "row long, core long, first int, hash long")
 
 
 def equal_windows(windows: DataFrame) -> DataFrame:
-    """(row, first) of the windows whose hash occurs more than once under their core.
+    """(row, first) of the windows whose hash occurs more than once under their core."""
+    return windows.withColumn("copies", F.count("*").over(Window.partitionBy("core", "hash"))).where(
+        "copies > 1").select("row", "first")
 
-    Part 0 holds all windows of a core. The windows of a common core are dealt out to
-    parts from 1 on: each part compares its own, then one window of each hash stands for
-    its part in a comparison of all parts. So no task gets all windows of a hash.
+
+def equal_common_windows(windows: DataFrame) -> DataFrame:
+    """The same for hashes that may occur in a large share of all texts.
+
+    The texts are dealt out to parts. Each part compares its own windows; then one window
+    of each hash stands for its part where the parts are compared.
     """
-    alike = Window.partitionBy("core", "part", "hash")
+    parts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    alike = Window.partitionBy("core", "hash", "part")
     # The order is fixed, so that both uses below agree on which window stands for the others.
-    place = F.row_number().over(alike.orderBy("row", "first"))
-    compared = (windows.withColumn("place", F.when(F.col("part") > 0, place).otherwise(0))
+    compared = (windows.withColumn("part", F.pmod("row", F.lit(parts)))
+                .withColumn("place", F.row_number().over(alike.orderBy("row", "first")))
                 .withColumn("copies", F.count("*").over(alike)))
     one_each = compared.where("place = 1").withColumn(
         "copies", F.sum("copies").over(Window.partitionBy("core", "hash")))
-    return compared.where("place != 1").unionByName(one_each).where("copies > 1").select("row", "first")
+    return compared.where("place > 1").unionByName(one_each.where("copies > 1")).select("row", "first")
 
 
 def repeated_windows(rows: DataFrame) -> DataFrame:
@@ -166,14 +172,15 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
     # Only a span without copies is in question. It is compared with one copy of each other span.
     several = (spans.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
                .where("n > 1 and fewest = 1"))
-    parts = F.ceil(F.col("n") / TOGETHER)
-    unclear = (spans.join(several, "core").select("core", "one.*", parts.alias("parts"))
-               .withColumn("part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("row", "first"), "parts") + 1)
-                           .otherwise(0).cast("int")))
-    windows = equal_windows(split_windows(rows, unclear))
+
+    def windows(which: Column) -> DataFrame:
+        return split_windows(rows, spans.join(several.where(which), "core", "left_semi").select("core", "one.*"))
+
+    single = equal_windows(windows(F.col("n") <= TOGETHER)).unionByName(
+        equal_common_windows(windows(F.col("n") > TOGETHER)))
     whole = tuples.join(spans.where("copies > 1"), ["core", "span"], "left_semi")
     return whole.select("row", "first", "last").unionByName(
-        windows.withColumn("last", F.col("first")))
+        single.withColumn("last", F.col("first")))
 
 
 def removed_runs(length: int, windows: list[dict]) -> list[tuple[int, int]]:
