@@ -70,9 +70,22 @@ def test_forecast_reads_nothing_of_the_tested_half_year(spark, tmp_dir):
     assert one[12:] == [0.0] * 12
 
 
+def test_price_response_of_three_products(spark, tmp_dir):
+    # Product 1 sells a unit more for each 2 less in price; 2 has one price; 3 does not lie on a line.
+    base = write_tables(spark, tmp_dir, order_details=[
+        line(1, 1, 10.0, 1), line(2, 1, 8.0, 2), line(3, 1, 12.0, 3, discount=0.5), line(4, 1, 1.0, 0),
+        line(5, 1, 1.0, 9, discount=1.5), line(1, 2, 5.0, 4), line(2, 2, 5.0, 6),
+        line(1, 3, 1.0, 1), line(2, 3, 2.0, 3), line(3, 3, 3.0, 2)])
+    got = {r.product_id: tuple(r)[1:] for r in trends.price_response(spark, base).collect()}
+    assert got[1] == pytest.approx((3, 8.0, 2.0, -0.5, 0.0, -2.0), abs=1e-7)
+    assert got[2] == (2, 5.0, 5.0, None, None, None)
+    assert got[3] == pytest.approx((3, 2.0, 2.0, 0.5, 0.75 ** 0.5, 0.5))
+
+
 def test_empty_tables_give_no_trends(spark, tmp_dir):
     base = write_tables(spark, tmp_dir + "/in", categories=[{"category_id": 1}])
     for report in (trends.restate_closed_months, trends.retention_cohorts, trends.basket_affinity,
+                   trends.price_response,
                    trends.forecast_category_sales, mart.build_sales_mart):
         assert report(spark, base).count() == 0
 

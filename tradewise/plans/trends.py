@@ -156,6 +156,31 @@ def basket_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Every month's close is taken as a state of both whole feeds.
+def price_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the units on an order line change with the price paid, for each product sold.
+
+    A least-squares line through the current lines' units and prices after discount gives
+    ``units_per_price``, its standard error, and the elasticity at the mean price. All three are
+    null for a product sold at one price only. Lines without units or with an impossible
+    discount are left out. Tasks add up moments of their lines, so a product on a third of
+    all lines moves as one row per task.
+    """
+    units, price = F.col("quantity").cast("double"), F.col("price")
+    sold = (C.lines(Tables(spark, base_dir))
+            .where("quantity > 0 and discount between 0 and 1 and unit_price is not null")
+            .withColumn("price", F.col("unit_price").cast("double") * (1 - F.col("discount").cast("double"))))
+    sums = sold.groupBy("product_id").agg(
+        F.count("*").alias("lines"), F.avg(price).alias("mean_price"), F.avg(units).alias("mean_units"),
+        (F.min(price) < F.max(price)).alias("varies"), F.regr_sxx(units, price).alias("sxx"),
+        F.regr_sxy(units, price).alias("sxy"), F.regr_syy(units, price).alias("syy"))
+    slope = F.when(F.col("varies"), F.col("sxy") / F.col("sxx"))
+    unexplained = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))
+    error = F.when(F.col("varies") & (F.col("lines") > 2), F.sqrt(unexplained / (F.col("lines") - 2) / F.col("sxx")))
+    return sums.select("product_id", "lines", "mean_price", "mean_units", slope.alias("units_per_price"),
+                       error.alias("standard_error"),
+                       (slope * F.col("mean_price") / F.col("mean_units")).alias("elasticity"))
+
+
 RESTATE_CLOSED_MONTHS_SQL = """
 WITH months AS (
     SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS m
@@ -210,3 +235,23 @@ SELECT a AS product_a, b AS product_b, c AS baskets_together,
        c / na.n AS confidence_a_to_b, c / nb.n AS confidence_b_to_a,
        c * CAST((SELECT count(DISTINCT order_id) FROM i) AS DOUBLE) / (na.n * nb.n) AS lift
 FROM p JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b"""
+
+PRICE_RESPONSE_SQL = C.CURRENT_STATE_SQL + """
+, sold AS (
+    SELECT product_id, CAST(quantity AS DOUBLE) AS units,
+           CAST(unit_price AS DOUBLE) * (1 - CAST(discount AS DOUBLE)) AS price
+    FROM cl WHERE quantity > 0 AND discount BETWEEN 0 AND 1 AND unit_price IS NOT NULL
+), centred AS (
+    SELECT *, avg(price) OVER w AS mean_price, avg(units) OVER w AS mean_units
+    FROM sold WINDOW w AS (PARTITION BY product_id)
+), sums AS (
+    SELECT product_id, count(*) AS lines, any_value(mean_price) AS mean_price, any_value(mean_units) AS mean_units,
+           CASE WHEN min(price) < max(price) THEN sum((price - mean_price) ** 2) END AS sxx,
+           sum((price - mean_price) * (units - mean_units)) AS sxy, sum((units - mean_units) ** 2) AS syy
+    FROM centred GROUP BY product_id
+)
+SELECT product_id, lines, mean_price, mean_units, sxy / sxx AS units_per_price,
+       CASE WHEN lines > 2 AND sxx IS NOT NULL
+            THEN sqrt(greatest(syy - sxy * sxy / sxx, 0) / (lines - 2) / sxx) END AS standard_error,
+       sxy / sxx * mean_price / mean_units AS elasticity
+FROM sums"""
