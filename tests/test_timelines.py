@@ -127,6 +127,29 @@ def test_duplicate_names_ignore_case_and_punctuation(spark, tmp_dir):
         ("A", "B", 1.0), ("A", "E", 6 / 7), ("B", "E", 6 / 7)]
 
 
+@pytest.mark.parametrize("least", [0.6, 0.25])
+def test_similar_names_are_those_of_comparing_all(spark, tmp_dir, monkeypatch, least):
+    monkeypatch.setattr(duplicates, "BLOCK", 3)
+    rnd = random.Random(3)
+    names = ["aaa", "aaaa", "aaab", "aab", "𝒳éñ", "𝒳éñ𝒳"] + [
+        "".join(rnd.choices(["ka", "lo", "mi", "é", "x", "trading"], k=rnd.randrange(2, 7))) for _ in range(150)]
+    ids = {f"C{i:03}": n for i, n in enumerate(names) if len(n) > 2}
+    base = write_tables(spark, tmp_dir, customers=[
+        dict(customer_id=i, company_name=n, country="Peru") for i, n in ids.items()])
+    held = {i: {n[k:k + 3] for k in range(len(n) - 2)} for i, n in ids.items()}
+    pairs = {(a, b): len(held[a] & held[b]) / len(held[a] | held[b]) for a in ids for b in ids if a < b}
+    assert rows(duplicates.find_duplicate_customers(spark, base, least)) == [
+        (a, b, s) for (a, b), s in sorted(pairs.items()) if s >= least]
+
+
+def test_names_are_compared_in_many_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(duplicates, "NAMES_PER_PART", 10)
+    base = write_tables(spark, tmp_dir, customers=[
+        dict(customer_id=f"C{i}", company_name=f"Trading {i}", country="Peru") for i in range(400)])
+    found = duplicates.find_duplicate_customers(spark, base)
+    assert found.rdd.getNumPartitions() >= 40
+
+
 @pytest.mark.parametrize("scale, most", [("sf0.01", 1.1), ("sf0.1", 0.97)])
 def test_forecast_beats_one_chance_for_all(spark, scale, most):
     """``most``: the allowed error, as a share of the error of the customers' mean chance."""

@@ -61,6 +61,15 @@ def shared_feed_state(spark: SparkSession, base_dir: str):
             df.unpersist()
 
 
+def parts_for(table: DataFrame, rows_each: int) -> int:
+    """How many parts to deal a stored table into, so that one holds about ``rows_each`` rows.
+
+    For steps that need far more memory or time than their input has bytes: Spark sizes its
+    tasks by the bytes they read. There is at least one part for every core.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows_each))
+
+
 def lines(t: Tables) -> DataFrame:
     """Current order lines."""
     shared = _shared(t, "lines")
