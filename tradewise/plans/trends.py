@@ -14,6 +14,9 @@ from tradewise.plans import common as C
 from tradewise.session import ensure_checkpoint_dir
 from tradewise.sources.tables import Tables
 
+# Order lines that one task takes where it holds several results for each.
+LINES_PER_PART = 250_000
+
 
 def _month(date: str) -> Column:
     return F.trunc(date, "month")
@@ -139,7 +142,8 @@ def basket_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     one order's products, not of a product's orders.
     """
     t = Tables(spark, base_dir)
-    items = (t.order_details.select("order_id", "product_id").repartition("order_id").distinct())
+    parts = C.parts_for(t.order_details, LINES_PER_PART)
+    items = t.order_details.select("order_id", "product_id").repartition(parts, "order_id").distinct()
     counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     baskets = t.order_details.agg(F.count_distinct("order_id")).scalar()
     a, b = (items.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
