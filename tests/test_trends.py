@@ -29,7 +29,7 @@ def test_restated_month_counts_what_had_arrived(spark, tmp_dir):
         (D(2024, 1, 1), 2, 16.0, 2, 10.0), (D(2024, 2, 1), 1, 6.0, 1, 6.0)]
 
 
-@pytest.mark.parametrize("report", [trends.basket_affinity], ids=lambda r: r.__name__)
+@pytest.mark.parametrize("report", [trends.basket_affinity, trends.restate_closed_months], ids=lambda r: r.__name__)
 def test_longer_feeds_are_dealt_into_more_parts(spark, tmp_dir, monkeypatch, report):
     monkeypatch.setattr(trends, "LINES_PER_PART", 10)
     base = write_tables(spark, tmp_dir, order_headers=[order(i) for i in range(200)],

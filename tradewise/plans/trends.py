@@ -31,7 +31,8 @@ def restate_closed_months(spark: SparkSession, base_dir: str) -> DataFrame:
     latest versions of its lines what it sold.
     """
     t = Tables(spark, base_dir)
-    versions = t.order_headers.select("order_id", "received_at", "order_date")
+    parts = C.parts_for(t.order_details, LINES_PER_PART)
+    versions = t.order_headers.select("order_id", "received_at", "order_date").repartition(parts, "order_id")
     close = F.add_months("month_start", 1).cast("timestamp_ntz")
     views = (versions.where(F.col("order_date").isNotNull())
              .select("order_id", _month("order_date").alias("month_start")).distinct()
@@ -42,7 +43,8 @@ def restate_closed_months(spark: SparkSession, base_dir: str) -> DataFrame:
     members = (views.join(versions, "order_id").where(received).groupBy(*view, "until")
                .agg(F.max_by("order_date", "received_at").alias("order_date"))
                .where(_month("order_date") == F.col("month_start")).drop("order_date"))
-    lines = t.order_details.select("order_id", "product_id", "received_at", M.net().alias("net"))
+    lines = t.order_details.select("order_id", "product_id", "received_at", M.net().alias("net")).repartition(
+        parts, "order_id")
     per_order = (members.join(lines, "order_id").where(received).groupBy(*view, "product_id")
                  .agg(F.max_by("net", "received_at").alias("net"))
                  .groupBy(view).agg(F.sum("net").alias("net")))
