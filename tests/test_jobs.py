@@ -15,12 +15,12 @@ from builders import line, order, write_tables
 from conftest import data_root, rows_match
 from tradewise import schemas
 from tradewise.plans import cleaning, feeds, quality, snapshot
-from tradewise.plans.common import shared_feed_state
+from tradewise.plans.common import orders_with_totals, shared_feed_state
 from tradewise.plans.products import product_price_ranking
 from tradewise.plans.sales import sales_by_country
 from tradewise.sources import dump
 from tradewise.sources.sinks import read_csv_report
-from tradewise.sources.tables import SchemaMismatch, read_table
+from tradewise.sources.tables import SchemaMismatch, Tables, read_table
 
 
 @pytest.fixture(scope="module")
@@ -146,6 +146,17 @@ def test_shared_feed_state_gives_same_results(spark, odd_dir):
     assert ok, why
 
 
+def test_shared_orders_come_with_their_totals(spark, odd_dir):
+    def totals():
+        return orders_with_totals(Tables(spark, odd_dir), ["customer_id"], "net", "gross", line_count=True)
+    plain = totals().collect()
+    with shared_feed_state(spark, odd_dir, without=["received_at", "ship_name"]):
+        shared = totals()
+        assert shared._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+        ok, why = rows_match(plain, shared.collect())
+    assert ok, why
+
+
 def test_dump_literals(spark, tmp_dir):
     # Made-up dump lines: odd literals, a cut-off record and a wrong field count.
     lines = [

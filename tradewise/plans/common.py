@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import contextlib
 import threading
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from tradewise.sources.tables import Tables
 # reports over that folder runs (see shared_feed_state).
 _SHARED: dict[tuple[int, str], dict[str, DataFrame]] = {}
 _SHARED_LOCK = threading.Lock()
+# Begins the names of the persisted orders' sums over their current lines; null without lines.
+TOTALS = "_total_"
 
 
 def _shared(t: Tables, name: str) -> DataFrame | None:
@@ -35,18 +38,24 @@ def _shared(t: Tables, name: str) -> DataFrame | None:
 
 
 @contextlib.contextmanager
-def shared_feed_state(spark: SparkSession, base_dir: str):
+def shared_feed_state(spark: SparkSession, base_dir: str, without: Sequence[str] = ()):
     """Merge the feeds under ``base_dir`` once for every report run inside the block.
 
     The current lines and orders are persisted (memory, spilling to disk) and
     keep their partitioning on the feed keys, so each report skips the scan,
     shuffle and sort of the merge; a lost executor's blocks are recomputed from the
-    lineage.  Both are materialized before the block starts, so concurrent
-    reports do not race to compute them; they are released when it ends.
+    lineage.  Orders are kept with the totals of their lines, so the reports do not
+    each sum and join the lines again.  Both are materialized before the block starts, so
+    concurrent reports do not race to compute them; they are released when it ends.
+    ``without`` names columns that no report in the block reads, to save their room.
     """
     t = Tables(spark, base_dir)
-    state = {"lines": current_lines(t.order_details).persist(StorageLevel.MEMORY_AND_DISK),
-             "orders": current_orders(t.order_headers).persist(StorageLevel.MEMORY_AND_DISK)}
+    current = current_lines(t.order_details).drop(*without).persist(StorageLevel.MEMORY_AND_DISK)
+    orders_kept = current_orders(t.order_headers).drop(*without)
+    state = {"lines": current,
+             "orders": orders_kept.join(_totals(current, *M.MEASURES, line_count=True).select(
+                 "order_id", *[F.col(n).alias(TOTALS + n) for n in (*M.MEASURES, "lines")]), "order_id", "left")
+             .persist(StorageLevel.MEMORY_AND_DISK)}
     for df in state.values():
         df.count()
     key = (id(spark), base_dir)
@@ -79,7 +88,7 @@ def lines(t: Tables) -> DataFrame:
 def orders(t: Tables) -> DataFrame:
     """Current orders."""
     shared = _shared(t, "orders")
-    return shared if shared is not None else current_orders(t.order_headers)
+    return shared.select([c for c in shared.columns if not c.startswith(TOTALS)]) if shared is not None else current_orders(t.order_headers)
 
 
 def line_measures(t: Tables, *names: str) -> DataFrame:
@@ -88,20 +97,29 @@ def line_measures(t: Tables, *names: str) -> DataFrame:
     return df.select("*", *[M.measure(n).alias(n) for n in names])
 
 
+def _totals(current: DataFrame, *names: str, line_count: bool = False) -> DataFrame:
+    aggs = [F.sum(M.measure(n)).alias(n) for n in names]
+    if line_count:
+        aggs.append(F.count(F.lit(1)).alias("lines"))
+    return current.groupBy("order_id").agg(*aggs)
+
+
 def order_totals(t: Tables, *names: str, line_count: bool = False) -> DataFrame:
     """Per order_id with current lines: sums of the named measures.
 
     ``line_count`` adds ``lines``, the number of current lines of the order.
     """
-    aggs = [F.sum(M.measure(n)).alias(n) for n in names]
-    if line_count:
-        aggs.append(F.count(F.lit(1)).alias("lines"))
-    return lines(t).groupBy("order_id").agg(*aggs)
+    return _totals(lines(t), *names, line_count=line_count)
 
 
 def orders_with_totals(t: Tables, order_cols: list[str], *names: str,
                        line_count: bool = False) -> DataFrame:
     """Current orders that have current lines, with their per-order totals."""
+    shared = _shared(t, "orders")
+    if shared is not None:
+        totals = [*names, *(["lines"] if line_count else [])]
+        return shared.where(F.col(TOTALS + "lines").isNotNull()).select(
+            "order_id", *[F.col(TOTALS + n).alias(n) for n in totals], *order_cols)
     o = orders(t).select("order_id", *order_cols)
     return order_totals(t, *names, line_count=line_count).join(o, "order_id")
 

@@ -133,6 +133,9 @@ BI_REPORTS = [
     notebook.gross_top_customer_annual_sales, notebook.gross_top_customer_favorites,
 ]
 
+# Columns of the feeds that none of these reports reads.
+UNREPORTED = ["received_at", "ship_name", "ship_address", "ship_city", "ship_region", "ship_postal_code", "ship_country"]
+
 
 def export_reports_for_bi(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           reports=None, parallel: int = 8) -> DataFrame:
@@ -164,6 +167,6 @@ def export_reports_for_bi(spark: SparkSession, base_dir: str, out_dir: str | Non
         return run
     _run_all([load(name) for name in schemas.TRADE_TABLES], parallel)
     # The feeds are merged once for all reports.
-    with shared_feed_state(spark, snapshot):
+    with shared_feed_state(spark, snapshot, without=[] if reports else UNREPORTED):
         counts = _run_all([export(r) for r in reports or BI_REPORTS], parallel)
     return _union(counts).select("report_name", F.col("n").alias("rows_written"))
