@@ -17,7 +17,8 @@ import os
 import pytest
 
 from conftest import data_root
-from tradewise.plans import customers, notebook, products, relational
+from tradewise.plans import customers, history, notebook, products, relational
+from tradewise.sources.tables import read_table
 
 MODULES = ["tradewise.plans.sales", "tradewise.plans.products", "tradewise.plans.logistics",
            "tradewise.plans.customers", "tradewise.plans.notebook", "tradewise.plans.shaping",
@@ -84,3 +85,10 @@ def test_order_lines_are_read_once(spark, fn):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     scans = [ln for ln in plan.splitlines() if ln.startswith("Location") and "order_details" in ln]
     assert len(scans) == 1
+
+
+def test_order_history_deals_out_and_sorts_the_versions_once(spark):
+    feed = read_table(spark, os.path.join(data_root(), "sf0.01"), "order_headers")
+    plan = _plan(history.versions_with_periods(feed))
+    assert plan.count("hashpartitioning(") == 1
+    assert plan.count("- Sort (") == 1

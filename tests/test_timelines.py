@@ -86,6 +86,17 @@ def test_late_version_splits_a_period(spark, tmp_dir):
     assert got == [(1.0, 1, 2), (2.0, 2, 3), (1.0, 3, None)]
 
 
+def test_copies_and_versions_without_a_time_are_stored_once(spark, tmp_dir):
+    one = order(1, freight=1.0, received_at=TS(2024, 1, 1))
+    feed = [one, one, order(1, freight=5.0, received_at=None), order(1, freight=2.0, received_at=TS(2024, 1, 2)),
+            order(2, received_at=None), order(2, received_at=None), one | dict(order_id=None), one | dict(order_id=None)]
+    base = write_tables(spark, f"{tmp_dir}/in", order_headers=feed)
+    got = [(r.order_id, r.freight, r.valid_from.day, r.valid_to and r.valid_to.day)
+           for r in history.build_order_history(spark, base, f"{tmp_dir}/h").orderBy("order_id", "valid_from").collect()]
+    assert got == [(None, 1.0, 1, None), (1, 1.0, 1, 2), (1, 2.0, 2, None)]
+    assert spark.read.parquet(f"{tmp_dir}/h").count() == 5
+
+
 def test_cube_counts_an_order_once_per_subtotal(spark, tmp_dir):
     base = write_tables(
         spark, tmp_dir, customers=[dict(customer_id="QUVEX", company_name="Quvex", country="Peru")],

build_order_history: deal out and sort the order versions once

Symptom: The history job shuffled about ten times the size of the order feed, and an order with very many versions took time with the square of their number.
Evidence: Dropping copies shuffled all rows by order and time, then the periods shuffled them again by order: 565 MB for a feed of 0.05 GB (2.06 million versions), with three sorts. The start of the next period was searched anew for every version.
Fix: Versions are shuffled by order and sorted newest first, once. Copies then lie side by side, and the start of the next period is a running minimum.
Effect: at 1 GB of input CPU 781 -> 581 s, shuffle 5.67 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.25 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 3729 -> 2380 s, shuffle 34.02 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 7.66 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 805 -> 151 MB; with hot keys, at 1 GB of input CPU 816 -> 542 s, shuffle 5.61 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.24 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -21,13 +21,19 @@ VALUES = [c for c in schemas.column_names("order_headers") if c != "received_at"
 
 
 def versions_with_periods(versions: DataFrame) -> DataFrame:
-    """Each (order, received_at) once, with ``valid_from`` and ``valid_to`` if it opens a period."""
-    single = versions.dropDuplicates(["order_id", "received_at"])
-    in_order = Window.partitionBy("order_id").orderBy("received_at")
+    """Each (order, received_at) once, with ``valid_from`` and ``valid_to`` if it opens a period.
+
+    Versions are dealt out by order once and sorted once, newest first: copies then lie side by
+    side, and the start of the next period is a running value, however many versions an order has.
+    """
+    newest_first = Window.partitionBy("order_id").orderBy(F.col("received_at").desc())
     now = F.struct(*VALUES)
-    marked = single.withColumn("opens", ~F.coalesce(F.lag(now).over(in_order).eqNullSafe(now), F.lit(False)))
+    same_time = F.lag("received_at").over(newest_first).eqNullSafe(F.col("received_at"))
+    single = (versions.withColumn("copy", same_time & (F.row_number().over(newest_first) > 1))
+              .where("not copy").drop("copy"))
+    marked = single.withColumn("opens", ~F.lead(now).over(newest_first).eqNullSafe(now))
     following = F.min(F.when(F.col("opens"), F.col("received_at"))).over(
-        in_order.rowsBetween(1, Window.unboundedFollowing))
+        newest_first.rowsBetween(Window.unboundedPreceding, -1))
     return marked.select(*VALUES, "received_at", F.when(F.col("opens"), F.col("received_at")).alias("valid_from"),
                          F.when(F.col("opens"), following).alias("valid_to"))
 
