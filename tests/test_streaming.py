@@ -169,6 +169,45 @@ def test_aggregates_replay_an_uncommitted_batch(spark, sf_dir, tmp_dir):
     _same(got, logistics.logistics_delivery_status(spark, sf_dir))
 
 
+def test_a_batch_merges_its_lines_once(spark, tmp_dir, monkeypatch):
+    from builders import line, order
+    from pyspark.sql import functions as F
+    from tradewise.streaming import feeds as stored, incremental
+    base = write_tables(spark, f"{tmp_dir}/in", order_details=[line(1, 1, 2.0, 1)] * 2, order_headers=[order(1)])
+    lines, heads = (spark.read.parquet(f"{base}/{t}.parquet").withColumn("_feed", F.lit(t))
+                    for t in ("order_details", "order_headers"))
+    batch = lines.unionByName(heads, allowMissingColumns=True).persist()
+    deltas, kept = incremental.month_deltas(spark, batch, f"{tmp_dir}/state", 0)
+    assert [tuple(r) for r in deltas.collect()] == [(2024, 1, 2.0, 1)]
+    written = []
+    monkeypatch.setattr(stored, "write_table", lambda df, path: written.append(df))
+    incremental.store_changes(spark, batch, f"{tmp_dir}/state", 0, ("order_details",), None)
+    # The change set is read from the lines that the deltas were computed from.
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().startswith("InMemoryRelation")
+    assert written[0].count() == 1
+    for df in (*kept, batch):
+        df.unpersist()
+
+
+def test_monthly_sales_with_missing_values_and_copies(spark, tmp_dir):
+    from builders import TS, line, order
+    live = f"{tmp_dir}/live"
+    parts = [
+        dict(order_details=[line(1, 1, 2.0, 1), line(1, 1, 2.0, 1), line(None, 1, 9.0, 1), line(2, None, 3.0, 1)],
+             order_headers=[order(1), order(1), order(None)]),
+        dict(order_details=[line(1, None, 4.0, None), line(3, 1, 5.0, 1)], order_headers=[order(2, order_date=None)]),
+        dict(order_details=[line(1, 1, 7.0, 1, received_at=TS(2024, 1, 2)), line(2, 2, None, 1)], order_headers=[order(4)]),
+        dict()]
+    for i, part in enumerate(parts):
+        rows = write_tables(spark, f"{tmp_dir}/{i}", **part)
+        for table in ("order_details", "order_headers"):
+            os.makedirs(f"{live}/{table}.parquet", exist_ok=True)
+            os.link(f"{rows}/{table}.parquet", f"{live}/{table}.parquet/{i}.parquet")
+        got = jobs.stream_sales_by_month(spark, live, f"{tmp_dir}/state", f"{tmp_dir}/ckpt", compact_every=2)
+        _same(got, sales.sales_by_month(spark, live).drop("quarter"))
+    assert [tuple(r) for r in got.collect()] == [(2024, 1, 7.0), (None, None, 3.0)]
+
+
 def test_a_file_with_an_old_date_is_read_after_a_restart(spark, tmp_dir):
     # Files copied with their dates kept can be months older than those already read.
     from builders import TS, line, order

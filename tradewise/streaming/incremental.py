stream_sales_by_month: read each batch once and merge its lines once

Symptom: A batch read part of its files twice, and merged its order lines once for the monthly changes and again for the stored state.
Evidence: Two jobs filled the persisted batch side by side, so 6.32 million rows were read of 5.51 million. The lines were shuffled and sorted twice, and the first batch also summed and joined an empty old state.
Fix: The merged lines are persisted, which also fills the batch, in one job; the change set is then written from them. Without an old state, the work on old rows drops out of the plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1053 -> 1044 s, shuffle 3.84 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 14.52 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4692 -> 4323 s, shuffle 23.14 -> 17.72 GB, spill 6.25 -> 6.00 GB, read 166.65 -> 87.11 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1010 -> 929 s, shuffle 3.82 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 20.05 -> 14.47 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -33,10 +33,15 @@ from tradewise.streaming.feeds import (_due, compact_state, current_state, finis
 
 def state_before(spark: SparkSession, state_dir: str, table: str, batch_id: int,
                  order_ids: DataFrame) -> DataFrame:
-    """The current rows of ``order_ids`` in a feed as of the batch before ``batch_id``."""
+    """The current rows of ``order_ids`` in a feed as of the batch before ``batch_id``, persisted.
+
+    Before the first batch there are none.  The filter shows that to the optimizer, which
+    then leaves out all work on old rows.
+    """
     if batch_id == 0 or not _exists(spark, f"{state_dir}/{table}/changes"):
-        return spark.createDataFrame([], schemas.schema_of(table))
-    return current_state(spark, state_dir, table, as_of=batch_id - 1, order_ids=order_ids)
+        return spark.createDataFrame([], schemas.schema_of(table)).where(F.lit(False))
+    return current_state(spark, state_dir, table, as_of=batch_id - 1, order_ids=order_ids).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def order_contributions(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -51,17 +56,19 @@ def month_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
                  batch_id: int) -> tuple[DataFrame, list[DataFrame]]:
     """Changes of net sales and order count per (year, month) made by one batch.
 
-    Returns the deltas and the frames persisted for them (to release after use).
+    Returns the deltas and the frames persisted for them (to release after use).  The
+    batch's merged lines are one of them: as long as they are kept, Spark also takes them
+    for the change set, which is the same query.  They are counted to fill them, and the
+    persisted batch below them, in one job; jobs that fill it side by side read files twice.
     """
-    lines_b = batch.filter(F.col("_feed") == "order_details").select(
-        *schemas.column_names("order_details"))
+    lines_b = latest_per_key(batch.filter(F.col("_feed") == "order_details").select(
+        *schemas.column_names("order_details")), LINE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    lines_b.count()
     orders_b = batch.filter(F.col("_feed") == "order_headers").select(
         *schemas.column_names("order_headers"))
-    keys = lines_b.select("order_id").union(orders_b.select("order_id")).distinct()
+    keys = batch.select("order_id").distinct()
     old_lines = state_before(spark, state_dir, "order_details", batch_id, keys)
     old_orders = state_before(spark, state_dir, "order_headers", batch_id, keys)
-    kept = [old_lines.persist(StorageLevel.MEMORY_AND_DISK),
-            old_orders.persist(StorageLevel.MEMORY_AND_DISK)]
     new_lines = latest_per_key(old_lines.unionByName(lines_b), LINE_KEYS)
     new_orders = latest_per_key(old_orders.unionByName(orders_b), ORDER_KEYS)
     old = order_contributions(old_lines, old_orders).select(
@@ -70,7 +77,7 @@ def month_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
         "year", "month", F.col("net").alias("d_net"), F.lit(1).alias("d_orders"))
     deltas = (old.unionByName(new).groupBy("year", "month")
               .agg(F.sum("d_net").alias("d_net"), F.sum("d_orders").alias("d_orders")))
-    return deltas, kept
+    return deltas, [lines_b, old_lines, old_orders]
 
 
 def delivery_status() -> Column:
@@ -85,14 +92,13 @@ def status_deltas(spark: SparkSession, batch: DataFrame, state_dir: str,
     orders_b = batch.select(*schemas.column_names("order_headers"))
     keys = orders_b.select("order_id").distinct()
     old_orders = state_before(spark, state_dir, "order_headers", batch_id, keys)
-    kept = [old_orders.persist(StorageLevel.MEMORY_AND_DISK)]
     new_orders = latest_per_key(old_orders.unionByName(orders_b), ORDER_KEYS)
     old = old_orders.select(delivery_status().alias("status"),
                             F.lit(-1).alias("d_orders"))
     new = new_orders.select(delivery_status().alias("status"),
                             F.lit(1).alias("d_orders"))
     deltas = old.unionByName(new).groupBy("status").agg(F.sum("d_orders").alias("d_orders"))
-    return deltas, kept
+    return deltas, [old_orders]
 
 
 def store_changes(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int,
