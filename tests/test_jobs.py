@@ -11,11 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from builders import line, order, write_tables
+from builders import TS, line, order, write_tables
 from conftest import data_root, rows_match
 from tradewise import schemas
-from tradewise.plans import cleaning, feeds, quality, snapshot
-from tradewise.plans.common import orders_with_totals, shared_feed_state
+from tradewise.plans import cleaning, feeds, logistics, products, quality, sales, snapshot
+from tradewise.plans.common import orders_with_totals, product_totals, shared_feed_state
 from tradewise.plans.products import product_price_ranking
 from tradewise.plans.sales import sales_by_country
 from tradewise.sources import dump
@@ -157,6 +157,35 @@ def test_shared_orders_come_with_their_totals(spark, odd_dir):
     assert ok, why
 
 
+SUMMED_ONCE = [
+    sales.sales_order_count, sales.sales_top_products, products.product_category_sales,
+    products.product_price_extremes_share, products.product_top_by_quantity, products.product_top_discounted,
+    products.product_discount_share, products.product_top_supplier_products,
+    logistics.logistics_supplier_diversity, logistics.logistics_top_suppliers]
+
+
+def test_reports_take_kept_sums_and_orders(spark, tmp_dir):
+    # With missing ids and values, a line without an order, a corrected line and copies.
+    base = write_tables(
+        spark, tmp_dir, suppliers=[dict(supplier_id=1, company_name="Mill")],
+        categories=[dict(category_id=i, category_name=f"c{i}") for i in range(1, 4)],
+        products=[dict(product_id=i, product_name=f"p{i}", category_id=i, supplier_id=1, unit_price=2.0 * i,
+                       discontinued=0) for i in range(1, 4)],
+        order_headers=[order(1), order(1), order(2, received_at=TS(2024, 1, 2)), order(2), order(None)],
+        order_details=[line(1, 1, 2.0, 3, 0.5), line(1, 1, 2.0, 3, 0.5), line(1, 2, 3.0, None), line(2, None, 5.0, 7),
+                       line(2, 3, 4.0, 1), line(2, 3, 4.0, 6, 0.25, received_at=TS(2024, 1, 2)), line(9, 1, 1.0, 1)])
+    plain = {r.__name__: r(spark, base).collect() for r in SUMMED_ONCE}
+    assert plain["sales_order_count"] == [(2,)]
+    with shared_feed_state(spark, base):
+        for report in SUMMED_ONCE:
+            ok, why = rows_match(plain[report.__name__], report(spark, base).collect(), ordered=True)
+            assert ok, (report.__name__, why)
+        counted, summed = (df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")
+                           for df in (sales.sales_order_count(spark, base), product_totals(Tables(spark, base), "q")))
+        # The orders are counted from the kept ones, and the sums per product are read as they are.
+        assert len(counted) > 1 and len(summed) > 1 and "Aggregate" not in summed[0]
+
+
 def test_dump_literals(spark, tmp_dir):
     # Made-up dump lines: odd literals, a cut-off record and a wrong field count.
     lines = [

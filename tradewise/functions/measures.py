@@ -30,6 +30,11 @@ def net() -> Column:
     return gross() * (F.lit(1.0) - F.col("discount").cast("double"))
 
 
+def discount_by_share() -> Column:
+    """discount × quantity × unit_price, the product order the discount reports state."""
+    return F.col("discount").cast("double") * F.col("quantity") * _price()
+
+
 MEASURES = {"gross": gross, "net": net, "discount": discount_amount}
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import contextlib
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,10 @@ _SHARED: dict[tuple[int, str], dict[str, DataFrame]] = {}
 _SHARED_LOCK = threading.Lock()
 # Begins the names of the persisted orders' sums over their current lines; null without lines.
 TOTALS = "_total_"
+# Sums that reports take over the current lines of a product.
+PRODUCT_SUMS = {"n": lambda: F.count(F.lit(1)), "q": lambda: F.sum(F.col("quantity").cast("long")),
+                "gross": lambda: F.sum(M.gross()), "net": lambda: F.sum(M.net()),
+                "d": lambda: F.sum(M.discount_by_share())}
 
 
 def _shared(t: Tables, name: str) -> DataFrame | None:
@@ -45,14 +49,16 @@ def shared_feed_state(spark: SparkSession, base_dir: str, without: Sequence[str]
     keep their partitioning on the feed keys, so each report skips the scan,
     shuffle and sort of the merge; a lost executor's blocks are recomputed from the
     lineage.  Orders are kept with the totals of their lines, so the reports do not
-    each sum and join the lines again.  Both are materialized before the block starts, so
-    concurrent reports do not race to compute them; they are released when it ends.
+    each sum and join the lines again, and the sums per product are kept beside them.  All
+    are materialized before the block starts, so concurrent reports do not race to compute
+    them; they are released when it ends.
     ``without`` names columns that no report in the block reads, to save their room.
     """
     t = Tables(spark, base_dir)
     current = current_lines(t.order_details).drop(*without).persist(StorageLevel.MEMORY_AND_DISK)
     orders_kept = current_orders(t.order_headers).drop(*without)
     state = {"lines": current,
+             "products": _product_sums(current, PRODUCT_SUMS).persist(StorageLevel.MEMORY_AND_DISK),
              "orders": orders_kept.join(_totals(current, *M.MEASURES, line_count=True).select(
                  "order_id", *[F.col(n).alias(TOTALS + n) for n in (*M.MEASURES, "lines")]), "order_id", "left")
              .persist(StorageLevel.MEMORY_AND_DISK)}
@@ -91,6 +97,12 @@ def orders(t: Tables) -> DataFrame:
     return shared.select([c for c in shared.columns if not c.startswith(TOTALS)]) if shared is not None else current_orders(t.order_headers)
 
 
+def order_ids(t: Tables) -> DataFrame:
+    """The ``order_id`` of every order, repeated for its versions unless they are merged already."""
+    shared = _shared(t, "orders")
+    return (shared if shared is not None else t.order_headers).select("order_id")
+
+
 def line_measures(t: Tables, *names: str) -> DataFrame:
     """Current lines with the named measures (``gross``, ``net``, ``discount``)."""
     df = lines(t)
@@ -124,13 +136,16 @@ def orders_with_totals(t: Tables, order_cols: list[str], *names: str,
     return order_totals(t, *names, line_count=line_count).join(o, "order_id")
 
 
-def product_totals(t: Tables, aggs: dict[str, F.Column],
-                   only: F.Column | None = None) -> DataFrame:
-    """Per product_id over current lines (optionally filtered): named aggregates."""
-    df = lines(t)
+def _product_sums(current: DataFrame, names: Iterable[str]) -> DataFrame:
+    return current.groupBy("product_id").agg(*[PRODUCT_SUMS[n]().alias(n) for n in names])
+
+
+def product_totals(t: Tables, *names: str, only: F.Column | None = None) -> DataFrame:
+    """Per product_id over current lines (optionally filtered): the named ``PRODUCT_SUMS``."""
     if only is not None:
-        df = df.filter(only)
-    return df.groupBy("product_id").agg(*[a.alias(n) for n, a in aggs.items()])
+        return _product_sums(lines(t).filter(only), names)
+    shared = _shared(t, "products")
+    return shared.select("product_id", *names) if shared is not None else _product_sums(lines(t), names)
 
 
 def products_named(t: Tables, *extra: str) -> DataFrame:

@@ -143,7 +143,7 @@ def logistics_supplier_diversity(spark: SparkSession, base_dir: str,
     diverse = (p.join(cats, "category_id").groupBy("supplier_id")
                .agg(F.count_distinct("category_id").alias("category_count"))
                .filter(F.col("category_count") >= min_categories))
-    units = (C.product_totals(t, {"q": F.sum(_qty())}).join(p, "product_id")
+    units = (C.product_totals(t, "q").join(p, "product_id")
              .groupBy("supplier_id").agg(F.sum("q").alias("units")))
     s = t.suppliers.select("supplier_id", "company_name")
     return (diverse.join(s, "supplier_id").join(units, "supplier_id", "left")
@@ -156,7 +156,7 @@ def logistics_top_suppliers(spark: SparkSession, base_dir: str, k: int = 5) -> D
     """The k suppliers with the most units sold."""
     t = Tables(spark, base_dir)
     p = t.products.select("product_id", "supplier_id")
-    per_sup = (C.product_totals(t, {"q": F.sum(_qty())}).join(p, "product_id")
+    per_sup = (C.product_totals(t, "q").join(p, "product_id")
                .groupBy("supplier_id").agg(F.sum("q").alias("total_quantity_supplied")))
     s = t.suppliers.select("supplier_id", "company_name", "city")
     ranked = per_sup.join(s, "supplier_id").select(

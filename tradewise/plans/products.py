@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewise.functions import measures as M
 from tradewise.operators.ranking import best_per_group, bottom_k, share_of, top_k
 from tradewise.plans import common as C
 from tradewise.sources.tables import Tables
@@ -21,13 +20,12 @@ def _qty() -> F.Column:
     return F.col("quantity").cast("long")
 
 
-def _named_pairs(t: Tables, aggs: dict[str, F.Column], merge: dict[str, F.Column],
-                 only: F.Column | None = None) -> DataFrame:
-    """Per (product_name, category_name): ``aggs`` per product, merged by ``merge``."""
-    per_product = C.product_totals(t, aggs, only)
+def _named_pairs(t: Tables, **merged: str) -> DataFrame:
+    """Per (product_name, category_name): new names for the named sums per product, added up."""
+    per_product = C.product_totals(t, *merged.values())
     named = per_product.join(C.products_named(t), "product_id")
     return named.groupBy("product_name", "category_name").agg(
-        *[m.alias(n) for n, m in merge.items()])
+        *[F.sum(n).alias(new) for new, n in merged.items()])
 
 
 def product_total_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +37,7 @@ def product_total_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and net sales per category name, units descending."""
     t = Tables(spark, base_dir)
-    per_product = C.product_totals(t, {"q": F.sum(_qty()), "net": F.sum(M.net())})
+    per_product = C.product_totals(t, "q", "net")
     named = per_product.join(C.products_named(t), "product_id")
     return (named.groupBy("category_name")
             .agg(F.sum("q").alias("total_quantity"), F.sum("net").alias("net_sales"))
@@ -69,7 +67,7 @@ def product_price_extremes_share(spark: SparkSession, base_dir: str, k: int = 5)
     so that both ends and the total read the same sums and the lines merge once.
     """
     t = Tables(spark, base_dir)
-    per_product = C.product_totals(t, {"net": F.sum(M.net())})
+    per_product = C.product_totals(t, "net")
     p = C.products_named(t, "unit_price").withColumn("_known", F.lit(True))
     groups = (per_product.join(p, "product_id", "left")
               .groupBy("product_name", "category_name", "unit_price", "_known")
@@ -88,8 +86,7 @@ def product_price_extremes_share(spark: SparkSession, base_dir: str, k: int = 5)
 def product_top_by_quantity(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k (product name, category) pairs with the most units, with net sales."""
     t = Tables(spark, base_dir)
-    pairs = _named_pairs(t, {"q": F.sum(_qty()), "net": F.sum(M.net())},
-                         {"total_quantity": F.sum("q"), "net_sales": F.sum("net")})
+    pairs = _named_pairs(t, total_quantity="q", net_sales="net")
     return top_k(pairs, "total_quantity", ["product_name", "category_name"], k)
 
 
@@ -109,17 +106,10 @@ def product_discount_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                  .alias("products_without_discount"))
 
 
-def _discount_by_share() -> F.Column:
-    # discount × quantity × line unit_price, the product order the report states
-    return (F.col("discount").cast("double") * F.col("quantity")
-            * F.col("unit_price").cast("double"))
-
-
 def product_top_discounted(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k (product name, category) pairs with the largest total discount."""
     t = Tables(spark, base_dir)
-    pairs = _named_pairs(t, {"d": F.sum(_discount_by_share())},
-                         {"total_discount": F.sum("d")})
+    pairs = _named_pairs(t, total_discount="d")
     return top_k(pairs, "total_discount", ["product_name", "category_name"], k)
 
 
@@ -131,16 +121,13 @@ def product_discount_share(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     Units are summed per product first; the list price is constant per product.
     """
     t = Tables(spark, base_dir)
-    per_product = C.product_totals(
-        t, {"d": F.sum(_discount_by_share()), "q": F.sum(_qty()),
-            "v": F.sum(F.col("quantity") * F.col("unit_price").cast("double"))},
-        only=F.col("discount") > 0)
+    per_product = C.product_totals(t, "d", "q", "gross", only=F.col("discount") > 0)
     named = per_product.join(C.products_named(t, "unit_price"), "product_id")
     pairs = (named.groupBy("product_name", "category_name")
              .agg(F.sum("d").alias("total_discount"),
                   F.sum(F.col("q") * F.col("unit_price").cast("double"))
                   .alias("per_product_total_sales"),
-                  F.sum("v").alias("_v")))
+                  F.sum("gross").alias("_v")))
     pairs = pairs.withColumn("discount_percentage_totalsales",
                              share_of(F.col("total_discount"), F.col("_v"))).drop("_v")
     return top_k(pairs, "total_discount", ["product_name", "category_name"], k)
@@ -197,7 +184,7 @@ def product_top_supplier_products(spark: SparkSession, base_dir: str,
                                   k: int = 5) -> DataFrame:
     """Every sold (product name, category) of the k suppliers with the most units."""
     t = Tables(spark, base_dir)
-    per_product = C.product_totals(t, {"q": F.sum(_qty())})
+    per_product = C.product_totals(t, "q")
     p = t.products.select("product_id", "product_name", "supplier_id", "category_id")
     sup = t.suppliers.select("supplier_id", F.col("company_name").alias("supplier"))
     with_sup = per_product.join(p, "product_id")

@@ -29,7 +29,7 @@ def sales_total(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_order_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders in the order feed, including orders without lines."""
     t = Tables(spark, base_dir)
-    return t.order_headers.agg(F.count_distinct("order_id").alias("order_count"))
+    return C.order_ids(t).agg(F.count_distinct("order_id").alias("order_count"))
 
 
 def sales_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def sales_top_products(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
     partial aggregation), then namesakes in one category merge.
     """
     t = Tables(spark, base_dir)
-    per_product = C.product_totals(t, {"n": F.count(F.lit(1)), "net": F.sum(M.net())})
+    per_product = C.product_totals(t, "n", "net")
     named = per_product.join(C.products_named(t), "product_id")
     pairs = (named.groupBy(F.col("product_name").alias("product"),
                            F.col("category_name").alias("category"))
